@@ -46,13 +46,24 @@ def _norm(v):
     return v
 
 
+def _cell(v):
+    if isinstance(v, (list, tuple)) or hasattr(v, "tolist") and not isinstance(v, (str, bytes)) and not isinstance(v, (int, float)):
+        try:
+            return tuple(v.tolist() if hasattr(v, "tolist") else v)
+        except TypeError:
+            return v
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    return _norm(v)
+
+
 def rows_of(df) -> list[tuple]:
     if not isinstance(df, pd.DataFrame):
         df = pd.DataFrame([r.asDict() for r in df.collect()], columns=df.columns)
-    out = []
-    for rec in df.itertuples(index=False):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple)) and not hasattr(v, "tolist") and pd.isna(v)) else v) for v in rec))
-    return out
+    return [tuple(_cell(v) for v in rec) for rec in df.itertuples(index=False)]
 
 
 def _key(row):
