@@ -85,5 +85,5 @@ def utc_hour_start(ts: Column | str) -> Column:
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end``, rounded down."""
-    micros = F.timestampdiff("MICROSECOND", _col(start), _col(end))
+    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
     return F.floor(micros / F.lit(1_000_000)).cast("long")
