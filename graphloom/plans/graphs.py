@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from graphloom.operators import adjacency, partition
+from graphloom.operators import adjacency, algorithms, partition
 from graphloom.sources.tables import read_table
 
 SEEDS = 10
@@ -133,3 +134,22 @@ def multi_seed_distances(spark: SparkSession, base_dir: str) -> DataFrame:
     adj = _adj(spark, base_dir)
     seeds = partition.first_seeds(adj, SEEDS).select("vertex_id")
     return partition.hop_distances(adjacency.arcs(adj), seeds, MAX_DEPTH)
+
+
+def _adjacency_graph(adj: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes (every vertex_id and listed id) and distinct directed edges."""
+    edges = adjacency.arcs(adj)
+    nodes = adj.select(F.col("vertex_id").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
+    return nodes, edges
+
+
+def graph_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PageRank over the directed adjacency graph."""
+    nodes, edges = _adjacency_graph(_adj(spark, base_dir))
+    return algorithms.pagerank(nodes, edges).withColumnRenamed("id", "vertex_id")
+
+
+def graph_weak_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vertex with the smallest id in its weakly connected component."""
+    nodes, edges = _adjacency_graph(_adj(spark, base_dir))
+    return algorithms.weak_components(nodes, edges).withColumnRenamed("id", "vertex_id")
