@@ -55,17 +55,12 @@ def is_integer_text(c: Column | str) -> Column:
 
 
 def to_long(c: Column | str) -> Column:
-    """Parse an integer text already checked by is_integer_text; NULL when it overflows 64 bits."""
-    c = _col(c)
-    # Leading zeros are dropped first; a magnitude of more than 20 digits cannot fit,
-    # and decimal(38, 0) holds the rest exactly, so the range test below is exact.
-    magnitude = F.regexp_replace(c, "^-?0*", "")
-    sign = F.when(c.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    normal = F.concat(sign, F.when(magnitude == "", F.lit("0")).otherwise(magnitude))
-    wide = F.when(F.length(magnitude) <= 20, normal.try_cast("decimal(38,0)"))
-    low = F.lit(-(2**63)).cast("decimal(38,0)")
-    high = F.lit(2**63 - 1).cast("decimal(38,0)")
-    return F.when((wide >= low) & (wide <= high), wide.cast("long"))
+    """Parse an integer text already checked by is_integer_text; NULL when it overflows 64 bits.
+
+    Spark's checked cast reads any number of leading zeros and returns NULL
+    instead of wrapping around on overflow.
+    """
+    return _col(c).try_cast("long")
 
 
 def is_decimal_text(c: Column | str) -> Column:

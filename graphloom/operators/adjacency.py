@@ -93,6 +93,22 @@ def merged_lines(adj: DataFrame) -> DataFrame:
     return lines.select(
         "vertex_id",
         F.flatten(F.transform("lines", lambda x: x["ids"])).alias("adjacent"),
-        F.col("lines")[0]["src_file"].alias("first_file"),
-        F.col("lines")[0]["line_no"].alias("first_line"),
+        F.get("lines", 0)["src_file"].alias("first_file"),
+        F.get("lines", 0)["line_no"].alias("first_line"),
+    )
+
+
+def two_hop_counts(adj: DataFrame) -> DataFrame:
+    """``A x A`` for A(u, w) = times w is listed on u's lines: two-edge path counts.
+
+    Repeats and self-loops count with their multiplicity; the edge counts are
+    aggregated first so the join fans out over distinct edges only.
+    """
+    a = edge_list(adj)
+    first = a.select("src", F.col("dst").alias("mid"), F.col("n_listed").alias("n1"))
+    second = a.select(F.col("src").alias("mid"), "dst", F.col("n_listed").alias("n2"))
+    return (
+        first.join(second, "mid")
+        .groupBy("src", "dst")
+        .agg(F.sum(F.col("n1") * F.col("n2")).cast("long").alias("n_paths"))
     )

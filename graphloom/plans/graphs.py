@@ -153,3 +153,8 @@ def graph_weak_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every vertex with the smallest id in its weakly connected component."""
     nodes, edges = _adjacency_graph(_adj(spark, base_dir))
     return algorithms.weak_components(nodes, edges).withColumnRenamed("id", "vertex_id")
+
+
+def adjacency_two_hop_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Directed two-edge path counts between every pair of vertices."""
+    return adjacency.two_hop_counts(_adj(spark, base_dir))

@@ -113,8 +113,8 @@ def landed_edges(lines: DataFrame) -> DataFrame:
     return classified.where(F.col("status") == "valid").select(
         F.col("file_name").alias("src_file"),
         "line_no",
-        fields.getItem(0).alias("user_id"),
-        fields.getItem(1).alias("follower_id"),
+        F.get(fields, 0).alias("user_id"),
+        F.get(fields, 1).alias("follower_id"),
         F.col("event_at").alias("followed_at"),
     )
 

@@ -63,7 +63,7 @@ def histogram_from_count_lines(count_lines: DataFrame) -> tuple[DataFrame, DataF
 
 def _read_histogram(spark: SparkSession, path: str) -> DataFrame:
     saved, _ = read_counts(spark, path)
-    return saved.select(F.col("key").cast("long").alias("n_following"), F.col("count").alias("n_users"))
+    return saved.select(F.col("key").try_cast("long").alias("n_following"), F.col("count").alias("n_users"))
 
 
 def rebuild_histogram(spark: SparkSession, counts_path: str, out_dir: str) -> DataFrame:

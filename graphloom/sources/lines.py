@@ -41,8 +41,8 @@ def classify_follow_lines(lines: DataFrame) -> DataFrame:
     return lines.select(
         "*",
         status.alias("status"),
-        strip_blanks(fields.getItem(0)).alias("user_id"),
-        F.when(comma > 0, fields.getItem(1)).alias("follower_field"),
+        strip_blanks(F.get(fields, 0)).alias("user_id"),
+        F.when(comma > 0, F.get(fields, 1)).alias("follower_field"),
     )
 
 
@@ -108,25 +108,34 @@ def classify_matrix_lines(lines: DataFrame) -> DataFrame:
     ``bad_value``), ``matrix`` and the parsed ``i, j, v``."""
     clean = drop_trailing_cr("line")
     fields = F.split(clean, ",")
-    f0 = strip_blanks(fields.getItem(0))
-    f1 = strip_blanks(fields.getItem(1))
-    f2 = strip_blanks(fields.getItem(2))
-    i = F.when(is_integer_text(f0), to_long(f0))
-    j = F.when(is_integer_text(f1), to_long(f1))
+    staged = lines.select(
+        "*",
+        is_blank(clean).alias("_blank"),
+        F.size(fields).alias("_n"),
+        strip_blanks(F.get(fields, 0)).alias("_f0"),
+        strip_blanks(F.get(fields, 1)).alias("_f1"),
+        strip_blanks(F.get(fields, 2)).alias("_f2"),
+    )
+    parsed = staged.select(
+        "*",
+        F.when(is_integer_text("_f0"), to_long("_f0")).alias("i"),
+        F.when(is_integer_text("_f1"), to_long("_f1")).alias("j"),
+        is_decimal_text("_f2").alias("_number"),
+    )
     status = (
-        F.when(is_blank(clean), F.lit("blank"))
-        .when(F.size(fields) < 3, F.lit("too_few_fields"))
-        .when(i.isNull() | j.isNull(), F.lit("bad_index"))
-        .when(~is_decimal_text(f2), F.lit("bad_value"))
+        F.when(F.col("_blank"), F.lit("blank"))
+        .when(F.col("_n") < 3, F.lit("too_few_fields"))
+        .when(F.col("i").isNull() | F.col("j").isNull(), F.lit("bad_index"))
+        .when(~F.col("_number"), F.lit("bad_value"))
         .otherwise(F.lit("valid"))
     )
-    return lines.select(
-        "*",
+    return parsed.select(
+        *lines.columns,
         status.alias("status"),
         _matrix_of(F.col("file_name")).alias("matrix"),
-        i.alias("i"),
-        j.alias("j"),
-        f2.cast("double").alias("v"),
+        "i",
+        "j",
+        F.when(F.col("_number"), F.col("_f2").try_cast("double")).alias("v"),
     )
 
 
@@ -156,7 +165,7 @@ def classify_graph_lines(lines: DataFrame) -> DataFrame:
     ``vertex_id`` and ``neighbors``."""
     clean = drop_trailing_cr("line")
     raw = F.split(clean, ",", -1)
-    fields = F.when(F.element_at(raw, -1) == "", F.slice(raw, 1, F.size(raw) - 1)).otherwise(raw)
+    fields = F.when(F.try_element_at(raw, F.lit(-1)) == "", F.slice(raw, 1, F.size(raw) - 1)).otherwise(raw)
     trimmed = F.transform(fields, strip_blanks)
     numbers = F.transform(trimmed, lambda x: F.when(is_integer_text(x), to_long(x)))
     status = (
@@ -168,7 +177,7 @@ def classify_graph_lines(lines: DataFrame) -> DataFrame:
     return lines.select("*", status.alias("_status"), numbers.alias("_numbers")).select(
         *lines.columns,
         F.col("_status").alias("status"),
-        F.when(F.col("_status") == "valid", F.col("_numbers")[0]).alias("vertex_id"),
+        F.when(F.col("_status") == "valid", F.get("_numbers", 0)).alias("vertex_id"),
         F.when(F.col("_status") == "valid", F.slice("_numbers", 2, F.size("_numbers"))).alias("neighbors"),
     )
 

@@ -28,6 +28,7 @@ CASES = [
     "partition_quality",
     "single_source_hops",
     "multi_seed_distances",
+    "adjacency_two_hop_counts",
 ]
 
 
