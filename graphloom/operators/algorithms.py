@@ -68,8 +68,10 @@ def weak_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -
     current = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     for _ in range(max_rounds):
         nxt = materialize(_small_star(_large_star(current)))
-        changed = nxt.join(current, ["src", "dst"], "left_anti").limit(1).count() > 0
-        changed = changed or current.join(nxt, ["src", "dst"], "left_anti").limit(1).count() > 0
+        flagged = nxt.withColumn("_new", F.lit(True)).join(
+            current.withColumn("_old", F.lit(True)), ["src", "dst"], "full"
+        )
+        changed = flagged.where(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count() > 0
         current = nxt
         if not changed:
             break
@@ -193,12 +195,15 @@ def strong_components(nodes: DataFrame, arcs: DataFrame, max_rounds: int = 1000)
 
 
 def pagerank(
-    nodes: DataFrame, arcs: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 500
+    nodes: DataFrame, arcs: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 500
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread evenly.
 
     Returns ``id, rank`` summing to 1. Iterates until the largest relative
-    change of any rank falls below ``tol``.
+    change of any rank falls below ``tol``; the remaining error is then at most
+    about ``tol * damping / (1 - damping)`` relative. Each round is one join of ranks into
+    the weighted arcs, one grouped sum per target, and one aggregate that gives
+    both the convergence test and the next round's dangling mass.
     """
     ids = materialize(nodes.select("id").distinct())
     n = ids.count()
@@ -216,8 +221,8 @@ def pagerank(
             "id", F.col("out").isNull().alias("dangling"), F.lit(1.0 / n).alias("rank")
         )
     )
+    dangling_mass = table.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iter):
-        dangling_mass = table.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
         contrib = (
             weighted.join(table.select(F.col("id").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("id"))
@@ -232,9 +237,13 @@ def pagerank(
                 F.col("rank").alias("previous"),
             )
         )
-        change = nxt.agg(F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank"))).first()[0]
+        stats = nxt.agg(
+            F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank")).alias("change"),
+            F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling"),
+        ).first()
         table = nxt.drop("previous")
-        if change is not None and change < tol:
+        dangling_mass = stats["dangling"] or 0.0
+        if stats["change"] is not None and stats["change"] < tol:
             break
     total = table.agg(F.sum("rank")).first()[0]
     return table.select("id", (F.col("rank") / F.lit(total)).alias("rank"))
