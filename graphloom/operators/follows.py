@@ -171,3 +171,8 @@ def text_ordered(df: DataFrame, key: str, pos_name: str = "pos") -> DataFrame:
 def histogram_text_order(edges: DataFrame) -> DataFrame:
     """The following histogram numbered in text order of ``n_following``."""
     return text_ordered(following_histogram(edges), "n_following").select("pos", "n_following", "n_users")
+
+
+def sort_by_key(df: DataFrame, keys: list[str], as_text: bool = False) -> DataFrame:
+    """Order rows by ``keys``; with ``as_text`` the keys compare as their text, so 10 precedes 2."""
+    return df.orderBy(*[F.col(k).cast("string") if as_text else F.col(k) for k in keys])

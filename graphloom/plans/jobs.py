@@ -144,20 +144,25 @@ def matrix_product_job(spark: SparkSession, base_dir: str, out_dir: str | None =
 STATE_COLUMNS = ["vertex_id", "adjacent", "centroid", "depth"]
 
 
-def search_round(state: DataFrame, depth: int) -> DataFrame:
-    """One synchronous round over a saved state.
-
-    Vertices first reached in the previous round offer their centroid to their
-    out-neighbours; an unassigned vertex takes the smallest offer at ``depth``.
-    Ids reached for the first time join the state with no neighbours.
-    """
-    offers = (
+def neighbor_offers(state: DataFrame, depth: int) -> DataFrame:
+    """Offers of one round: every vertex first reached at ``depth - 1`` proposes its
+    centroid to each out-neighbour; per target the smallest proposal is kept."""
+    return (
         state.where(F.col("depth") == depth - 1)
         .select("centroid", F.explode("adjacent").alias("vertex_id"))
         .groupBy("vertex_id")
         .agg(F.min("centroid").alias("offer"))
     )
-    joined = state.join(offers, "vertex_id", "full")
+
+
+def search_round(state: DataFrame, depth: int) -> DataFrame:
+    """One synchronous round over a saved state.
+
+    An unassigned vertex takes the smallest offer at ``depth``; assigned
+    vertices keep their centroid. Ids reached for the first time join the state
+    with no neighbours.
+    """
+    joined = state.join(neighbor_offers(state, depth), "vertex_id", "full")
     assigned = F.col("centroid").isNotNull()
     return joined.select(
         "vertex_id",

@@ -8,7 +8,7 @@ place and a reason, and nothing is dropped silently.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.functions.text import (
@@ -20,6 +20,7 @@ from graphloom.functions.text import (
     to_long,
     tokens,
 )
+from graphloom.sources.text import read_text_lines
 
 QUARANTINE_COLUMNS = ["line_id", "file_name", "line_no", "reason"]
 
@@ -209,3 +210,24 @@ def graph_lines_report(lines: DataFrame) -> DataFrame:
     return classified.groupBy("file_name", "status").agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum(n_edges).cast("long").alias("n_edges")
     )
+
+
+# ------------------------------------------------------------------ text files
+
+
+def read_follow_file(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Follower text files (``user,follower`` lines) to ``(follows, quarantine)``."""
+    return parse_follow_lines(read_text_lines(spark, path))
+
+
+def read_matrix_file(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Matrix text files (``row,col,value`` lines) to ``(entries, quarantine)``.
+
+    A file belongs to M or N by a ``/M-`` or ``/N-`` in its path.
+    """
+    return parse_matrix_lines(read_text_lines(spark, path))
+
+
+def read_adjacency_file(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Adjacency text files (``id,n1,n2,...`` lines) to ``(vertex lines, quarantine)``."""
+    return parse_graph_lines(read_text_lines(spark, path))

@@ -12,9 +12,11 @@ fails the job instead of being overwritten.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from graphloom.sources.tables import materialize
+
 # A count line: any key, a tab, then a decimal count; the key may hold any
 # character but tab and line breaks, so (?s) lets "." match rare separators.
 COUNT_LINE = r"(?s)^(.*)\t([0-9]+)\z"
@@ -96,3 +98,31 @@ def parse_cell_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def read_matrix_cells(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read ``(i,j)<TAB>v`` text files: ``(cells, quarantine)``."""
     return parse_cell_lines(spark.read.text(path))
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as ``line_id, file_name, line_no, line`` with 1-based line numbers.
+
+    Files are read in parallel splits. Each split's lines are contiguous in its
+    task, so a line's number is its offset in the split plus the lines of the
+    file's earlier splits; only one row per split is ever aggregated to get
+    those offsets. The numbered table is checkpointed so the ids stay fixed.
+    """
+    raw = spark.read.text(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_id"),
+    )
+    raw = materialize(raw)
+    splits = raw.groupBy("file_name", "block").agg(
+        F.min("line_id").alias("first_id"), F.count(F.lit(1)).alias("n")
+    )
+    w = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file_name", "block", "first_id", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("before"))
+    return raw.join(offsets, ["file_name", "block"]).select(
+        "line_id",
+        "file_name",
+        (F.col("before") + F.col("line_id") - F.col("first_id") + 1).alias("line_no"),
+        "line",
+    )

@@ -139,3 +139,31 @@ def test_graph_partition_restart(spark, small_dir, scratch):
             ref = spark.read.parquet(jobs.saved_round(spark, str(scratch / "full" / "state"), r))
             assert_same_rows(saved.select("vertex_id", F.concat_ws(",", "adjacent"), "centroid", "depth"),
                              ref.select("vertex_id", F.concat_ws(",", "adjacent"), "centroid", "depth"))
+
+
+def test_text_files_get_line_numbers(spark, scratch):
+    folder = scratch / "graph"
+    folder.mkdir()
+    # Made-up graph files; the long one spans several read splits.
+    (folder / "g-0.txt").write_text("".join(f"{i},{i + 1}\n" for i in range(1, 3001)))
+    (folder / "g-1.txt").write_text("5,6\r\nbad,line\n\n7\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = text.read_text_lines(spark, str(folder))
+        got = {(r.file_name.rsplit("/", 1)[-1], r.line_no): r.line for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got[("g-0.txt", 1)] == "1,2" and got[("g-0.txt", 3000)] == "3000,3001"
+    assert all(got[("g-0.txt", n)] == f"{n},{n + 1}" for n in range(1, 3001))
+    assert [got[("g-1.txt", n)] for n in range(1, 5)] == ["5,6", "bad,line", "", "7"]
+    valid, bad = parsers.read_adjacency_file(spark, str(folder))
+    assert valid.count() == 3002 and sorted(r.reason for r in bad.collect()) == ["bad_token", "blank"]
+
+
+def test_sort_by_key_text_order(spark):
+    from graphloom.operators.follows import sort_by_key
+
+    df = spark.createDataFrame([(2, 1), (10, 1)], "n_following long, n_users long")
+    assert [r.n_following for r in sort_by_key(df, ["n_following"]).collect()] == [2, 10]
+    assert [r.n_following for r in sort_by_key(df, ["n_following"], as_text=True).collect()] == [10, 2]
