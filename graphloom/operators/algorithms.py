@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from graphloom.sources.tables import materialize
+from graphloom.sources.tables import materialize, materialize_by
 
 
 def encode_nodes(nodes: DataFrame, name: str = "node") -> DataFrame:
@@ -211,15 +211,19 @@ def pagerank(
         return ids.withColumn("rank", F.lit(0.0))
     links = arcs.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     out_deg = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
-    weighted = materialize(
+    # Arcs are saved partitioned by source and ranks by id, so joining ranks into
+    # the arcs needs no shuffle; each round shuffles only the partial sums.
+    weighted = materialize_by(
         links.join(out_deg.withColumnRenamed("id", "src"), "src").select(
             "src", "dst", (F.lit(1.0) / F.col("out")).alias("w")
-        )
+        ),
+        "src",
     )
-    table = materialize(
+    table = materialize_by(
         ids.join(out_deg, "id", "left").select(
             "id", F.col("out").isNull().alias("dangling"), F.lit(1.0 / n).alias("rank")
-        )
+        ),
+        "id",
     )
     dangling_mass = table.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iter):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from graphloom.operators.adjacency import arcs, listed_vertices, merged_lines
 from graphloom.operators.follows import ranked_top
-from graphloom.sources.tables import materialize
+from graphloom.sources.tables import materialize, materialize_by
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:
@@ -29,7 +29,7 @@ def _compact(parts: list[DataFrame], limit: int = 8) -> list[DataFrame]:
     """Keep the list of per-round tables short: fold it into one saved table."""
     if len(parts) <= limit:
         return parts
-    return [materialize(_union_all(parts))]
+    return [materialize_by(_union_all(parts), "id")]
 
 
 def first_positions(adj: DataFrame) -> DataFrame:
@@ -76,22 +76,28 @@ def nearest_seed(edges: DataFrame, seeds: DataFrame, max_depth: int | None = 8)
     ``edges`` holds directed edges ``src, dst``; ``seeds`` a column ``vertex_id``.
     A vertex gets the seed with fewest hops, at most ``max_depth`` (no limit when
     None), ties to the smallest seed id.
+
+    The edges are saved partitioned by source and every round's new vertices by
+    id, so the frontier join and the "already reached" anti-joins are
+    co-partitioned; a round shuffles only its offers, combined per target first.
     """
-    graph = materialize(edges.select("src", "dst").distinct())
-    frontier = materialize(
-        seeds.select(F.col("vertex_id").alias("id")).distinct().select("id", F.col("id").alias("centroid"))
+    graph = materialize_by(edges.select("src", "dst").distinct(), "src")
+    frontier = materialize_by(
+        seeds.select(F.col("vertex_id").alias("id")).distinct().select("id", F.col("id").alias("centroid")),
+        "id",
     )
     rounds = [frontier.withColumn("depth", F.lit(0))]
     depth = 0
     while max_depth is None or depth < max_depth:
         depth += 1
         offers = (
-            frontier.join(graph, frontier["id"] == graph["src"])
+            graph.join(frontier.withColumnRenamed("id", "src"), "src")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.min("centroid").alias("centroid"))
         )
-        seen = _union_all([r.select("id") for r in rounds])
-        fresh = materialize(offers.join(seen, "id", "left_anti"))
+        for r in rounds:
+            offers = offers.join(r.select("id"), "id", "left_anti")
+        fresh = materialize_by(offers, "id")
         if fresh.isEmpty():
             break
         rounds = _compact(rounds + [fresh.withColumn("depth", F.lit(depth))])

@@ -48,3 +48,27 @@ def materialize(df: DataFrame) -> DataFrame:
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, used to co-partition loop tables."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def materialize_by(df: DataFrame, key: str) -> DataFrame:
+    """Checkpoint ``df`` hash-partitioned on ``key``.
+
+    The saved table keeps that partitioning, so a later join or grouping on the
+    same key with the same partition count needs no shuffle of this side; loops
+    that reuse the table every round shuffle only what changes.
+
+    Adaptive execution re-plans the write and then reports its partitioning as
+    unknown, so it is paused for this one write and restored right after.
+    """
+    spark = df.sparkSession
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return materialize(df.repartition(shuffle_partitions(spark), key))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
