@@ -228,18 +228,19 @@ def pagerank(
     dangling_mass = table.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iter):
         contrib = (
-            weighted.join(table.select(F.col("id").alias("src"), "rank"), "src")
+            weighted.join(table.select(F.col("id").alias("src"), "rank").hint("shuffle_hash"), "src")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
         )
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        nxt = materialize(
-            table.join(contrib, "id", "left").select(
+        nxt = materialize_by(
+            table.join(contrib.hint("shuffle_hash"), "id", "left").select(
                 "id",
                 "dangling",
                 (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
                 F.col("rank").alias("previous"),
-            )
+            ),
+            "id",
         )
         stats = nxt.agg(
             F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank")).alias("change"),

@@ -90,13 +90,15 @@ def nearest_seed(edges: DataFrame, seeds: DataFrame, max_depth: int | None = 8)
     depth = 0
     while max_depth is None or depth < max_depth:
         depth += 1
+        # Hash joins built on the frontier and on each round's table: the saved
+        # edges are streamed, never re-sorted.
         offers = (
-            graph.join(frontier.withColumnRenamed("id", "src"), "src")
+            graph.join(frontier.withColumnRenamed("id", "src").hint("shuffle_hash"), "src")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.min("centroid").alias("centroid"))
         )
         for r in rounds:
-            offers = offers.join(r.select("id"), "id", "left_anti")
+            offers = offers.join(r.select("id").hint("shuffle_hash"), "id", "left_anti")
         fresh = materialize_by(offers, "id")
         if fresh.isEmpty():
             break
@@ -186,27 +188,29 @@ def hop_distances(edges: DataFrame, sources: DataFrame, max_depth: int | None =
     """Least hops from every source to every vertex it reaches: ``seed, vertex_id, hops``.
 
     Unlike ``nearest_seed`` each source keeps its own distances; the search state
-    is one row per (source, reached vertex).
+    is one row per (source, reached vertex). Tables are co-partitioned as in
+    ``nearest_seed``, so a round shuffles only its new (source, vertex) pairs.
     """
-    graph = materialize(edges.select("src", "dst").distinct())
-    frontier = materialize(
-        sources.select(F.col("vertex_id").alias("seed")).distinct().select("seed", F.col("seed").alias("id"))
+    graph = materialize_by(edges.select("src", "dst").distinct(), "src")
+    frontier = materialize_by(
+        sources.select(F.col("vertex_id").alias("seed")).distinct().select("seed", F.col("seed").alias("id")),
+        "id",
     )
     rounds = [frontier.withColumn("hops", F.lit(0))]
     depth = 0
     while max_depth is None or depth < max_depth:
         depth += 1
         step = (
-            frontier.join(graph, frontier["id"] == graph["src"])
+            graph.join(frontier.withColumnRenamed("id", "src").hint("shuffle_hash"), "src")
             .select("seed", F.col("dst").alias("id"))
             .distinct()
         )
-        seen = _union_all([r.select("seed", "id") for r in rounds])
-        fresh = materialize(step.join(seen, ["seed", "id"], "left_anti"))
+        for r in rounds:
+            step = step.join(r.select("seed", "id").hint("shuffle_hash"), ["seed", "id"], "left_anti")
+        fresh = materialize_by(step, "id")
         if fresh.isEmpty():
             break
         rounds = _compact(rounds + [fresh.withColumn("hops", F.lit(depth))])
         frontier = fresh
     reached = _union_all(rounds)
     return reached.select("seed", F.col("id").alias("vertex_id"), F.col("hops").cast("int"))
-

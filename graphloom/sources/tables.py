@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -43,11 +44,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of an iteration's table with a reliable checkpoint.
 
     The data is written to the shared checkpoint folder, so a lost executor does
-    not force the whole iteration history to be recomputed.
+    not force the whole iteration history to be recomputed. The input is cached
+    while it is written: a reliable checkpoint otherwise computes it twice, once
+    to count it and once to write it.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
