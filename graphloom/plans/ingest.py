@@ -31,12 +31,24 @@ def read_follows(spark: SparkSession, base_dir: str) -> DataFrame:
     return follows
 
 
-def read_follows_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+def follow_lines_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """The malformed landed follower lines with their reason."""
     _, bad = parse_follow_lines(read_table(spark, base_dir, "follow_lines"))
     return bad
 
 
+def matrix_lines_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The invalid matrix lines with their reason."""
+    _, bad = parse_matrix_lines(read_table(spark, base_dir, "matrix_lines"))
+    return bad
+
+
+def graph_lines_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The invalid graph lines with their reason."""
+    _, bad = parse_graph_lines(read_table(spark, base_dir, "graph_lines"))
+    return bad
+
+
 def read_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed entries of M and N from the raw matrix lines."""
     entries, _ = parse_matrix_lines(read_table(spark, base_dir, "matrix_lines"))

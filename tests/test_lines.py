@@ -19,6 +19,9 @@ PLAN_CASES = {
     "graph_lines_validation_report": ingest.graph_lines_validation_report,
     "late_follow_report": ingest.late_follow_report,
     "dedupe_follow_edges": ingest.dedupe_follow_edges,
+    "follow_lines_quarantine": ingest.follow_lines_quarantine,
+    "matrix_lines_quarantine": ingest.matrix_lines_quarantine,
+    "graph_lines_quarantine": ingest.graph_lines_quarantine,
 }
 
 
