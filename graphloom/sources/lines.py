@@ -106,7 +106,11 @@ def _matrix_of(file_name: Column) -> Column:
 
 def classify_matrix_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` (``valid``, ``blank``, ``too_few_fields``, ``bad_index``,
-    ``bad_value``), ``matrix`` and the parsed ``i, j, v``."""
+    ``bad_value``), ``matrix`` and the parsed ``i, j, v``.
+
+    The operand comes from a ``matrix`` column when the lines carry one, else
+    from a ``/M-`` or ``/N-`` in the file name.
+    """
     clean = drop_trailing_cr("line")
     fields = F.split(clean, ",")
     staged = lines.select(
@@ -130,10 +134,11 @@ def classify_matrix_lines(lines: DataFrame) -> DataFrame:
         .when(~F.col("_number"), F.lit("bad_value"))
         .otherwise(F.lit("valid"))
     )
+    operand = F.col("matrix") if "matrix" in lines.columns else _matrix_of(F.col("file_name"))
     return parsed.select(
-        *lines.columns,
+        *[c for c in lines.columns if c != "matrix"],
         status.alias("status"),
-        _matrix_of(F.col("file_name")).alias("matrix"),
+        operand.alias("matrix"),
         "i",
         "j",
         F.when(F.col("_number"), F.col("_f2").try_cast("double")).alias("v"),

@@ -170,3 +170,22 @@ def test_sort_by_key_text_order(spark):
     df = spark.createDataFrame([(2, 1), (10, 1)], "n_following long, n_users long")
     assert [r.n_following for r in sort_by_key(df, ["n_following"]).collect()] == [2, 10]
     assert [r.n_following for r in sort_by_key(df, ["n_following"], as_text=True).collect()] == [10, 2]
+
+
+def test_command_line_jobs(spark, scratch):
+    from graphloom.__main__ import main
+
+    # Made-up inputs in the original text formats.
+    (scratch / "follows.txt").write_text("a,x\nb,x\nb,x y\nbroken\n")
+    (scratch / "m.txt").write_text("0,0,2\n0,1,1\n1,5,9\n")
+    (scratch / "n.txt").write_text("0,0,3\n1,0,-6\n0,2,1\n")
+    (scratch / "graph.txt").write_text("1,2,3\n2,4\n9,8\n")
+    main(["following-distribution", str(scratch / "follows.txt"), str(scratch / "fd")])
+    hist = sorted(r.value for r in spark.read.text(str(scratch / "fd" / "histogram")).collect())
+    assert hist == ["1\t1", "3\t1"]
+    main(["matrix-product", str(scratch / "m.txt"), str(scratch / "n.txt"), str(scratch / "mp")])
+    cells = sorted(r.value for r in spark.read.text(str(scratch / "mp" / "product")).collect())
+    assert cells == ["(0,0)\t0.0", "(0,2)\t2.0"]
+    main(["graph-partition", str(scratch / "graph.txt"), str(scratch / "gp"), "--seeds", "1"])
+    sizes = sorted(r.value for r in spark.read.text(str(scratch / "gp" / "sizes")).collect())
+    assert sizes == ["-1\t1", "1\t4"]
