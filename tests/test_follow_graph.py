@@ -147,10 +147,27 @@ def test_k_core_against_peeling(spark, small_dir):
     assert got == core
 
 
-def test_label_propagation_is_a_labelling(spark, small_dir):
-    nodes, _ = _graph(spark, small_dir)
+def test_label_propagation_against_brute_force(spark, small_dir):
+    nodes, arcs = _graph(spark, small_dir)
+    nbrs = defaultdict(set)
+    for a, b in arcs:
+        nbrs[a].add(b)
+        nbrs[b].add(a)
+    label = {v: v for v in nodes}
+    for _ in range(5):
+        nxt = {}
+        for v in nodes:
+            if not nbrs[v]:
+                nxt[v] = label[v]
+                continue
+            counts = defaultdict(int)
+            for w in nbrs[v]:
+                counts[label[w]] += 1
+            best = max(counts.values())
+            nxt[v] = min(lab for lab, c in counts.items() if c == best)
+        label = nxt
     got = {r.node: r.community for r in follow_graph.follow_label_propagation(spark, small_dir).collect()}
-    assert set(got) == set(nodes) and set(got.values()) <= set(nodes)
+    assert got == label
 
 
 def test_triangles_small_cases(spark):
