@@ -162,7 +162,9 @@ def search_round(state: DataFrame, depth: int) -> DataFrame:
     vertices keep their centroid. Ids reached for the first time join the state
     with no neighbours.
     """
-    joined = state.join(neighbor_offers(state, depth), "vertex_id", "full")
+    # The offers are one row per newly reached target; hashing them avoids
+    # sorting the whole state, neighbour lists included, every round.
+    joined = state.join(neighbor_offers(state, depth).hint("shuffle_hash"), "vertex_id", "full")
     assigned = F.col("centroid").isNotNull()
     return joined.select(
         "vertex_id",
