@@ -132,13 +132,24 @@ def approx_two_hop_reach(arcs: DataFrame, lg_k: int = 14) -> DataFrame:
     )
 
 
-def sampled_product(m: DataFrame, n: DataFrame, fraction: float = 0.5, seed: int = 11) -> DataFrame:
-    """Unbiased estimate of ``M x N`` from a Bernoulli sample of N's entries.
-
-    Each N entry is kept with probability ``fraction`` (decided by a hash of its
-    id and the seed, so the sample is repeatable) and scaled by 1/fraction, which
-    cuts the join fan-out by that factor.
+def sampled_product(m: DataFrame, n: DataFrame, pairs_per_index: int = 10_000, seed: int = 11) -> DataFrame:
+    """Unbiased estimate of ``M x N`` that caps the join fan-out of hot indices.
+
+    A shared index k joins |M_k| x |N_k| pairs. Each N entry of index k is kept
+    with probability p_k = min(1, pairs_per_index / (|M_k| x |N_k|)), decided by
+    a hash of its id and the seed (so the sample is repeatable), and scaled by
+    1 / p_k. Indices within the budget are multiplied exactly; a hot index
+    contributes about ``pairs_per_index`` pairs instead of all of them.
     """
-    keep = (F.pmod(F.xxhash64(F.lit(seed), "entry_id"), F.lit(1_000_000)) < F.lit(int(fraction * 1_000_000)))
-    sample = n.where(keep).select("entry_id", "i", "j", (F.col("v") / F.lit(fraction)).alias("v"))
+    m_counts = m.groupBy(F.col("j").alias("k")).agg(F.count(F.lit(1)).alias("cm"))
+    n_counts = n.groupBy(F.col("i").alias("k")).agg(F.count(F.lit(1)).alias("cn"))
+    rate = m_counts.join(n_counts, "k").select(
+        "k", F.least(F.lit(1.0), F.lit(float(pairs_per_index)) / (F.col("cm") * F.col("cn"))).alias("p")
+    )
+    draw = F.pmod(F.xxhash64(F.lit(seed), "entry_id"), F.lit(1_000_000)) / F.lit(1_000_000.0)
+    sample = (
+        n.join(rate, n["i"] == rate["k"])
+        .where(draw < F.col("p"))
+        .select("entry_id", "i", "j", (F.col("v") / F.col("p")).alias("v"))
+    )
     return multiply(m, sample)

@@ -62,17 +62,35 @@ def test_colour_sampling_estimates(spark):
     assert 0 <= est <= 4060 * 20
 
 
-def test_sampled_product_is_unbiased_on_average(spark, small_dir):
+def test_sampled_product_exact_within_budget_and_unbiased(spark, small_dir):
     from graphloom.operators.matrix import multiply, stored_entries
     from graphloom.sources.tables import read_table
 
     t = read_table(spark, small_dir, "matrix_entries")
     m, n = stored_entries(t, "M"), stored_entries(t, "N")
-    exact = multiply(m, n).agg(F.sum("v")).first()[0]
-    runs = [sketches.sampled_product(m, n, 0.5, seed).agg(F.sum("v")).first()[0] or 0.0 for seed in range(12)]
-    spread = max(abs(exact), 1.0)
-    assert abs(sum(runs) / len(runs) - exact) <= 0.5 * spread
-    assert sketches.sampled_product(m, n, 1.0).count() == multiply(m, n).count()
+    exact = multiply(m, n)
+    # With a budget above every index's fan-out the product is exact.
+    from helpers import assert_same_rows
+
+    assert_same_rows(sketches.sampled_product(m, n, 10**12), exact)
+    # With a small budget the estimate is unbiased: over independent seeds its
+    # mean lies within a few standard errors of the exact total.
+    total = exact.agg(F.sum("v")).first()[0]
+    runs = [sketches.sampled_product(m, n, 50, seed).agg(F.sum("v")).first()[0] or 0.0 for seed in range(16)]
+    mean = sum(runs) / len(runs)
+    spread = (sum((r - mean) ** 2 for r in runs) / (len(runs) - 1)) ** 0.5
+    assert abs(mean - total) <= 4 * spread / len(runs) ** 0.5 + 1e-9
+
+
+def test_sampled_product_caps_hot_index_fan_out(spark):
+    # Made-up operands: one shared index with 200 x 200 entries.
+    m = spark.createDataFrame([(i, i, 0, 1.0) for i in range(200)], "entry_id long, i long, j long, v double")
+    n = spark.createDataFrame([(1000 + j, 0, j, 1.0) for j in range(200)], "entry_id long, i long, j long, v double")
+    est = sketches.sampled_product(m, n, 4000)
+    kept = est.count()
+    assert kept < 200 * 200
+    total = est.agg(F.sum("v")).first()[0]
+    assert abs(total - 40000) <= 0.25 * 40000
 
 
 def test_factor_models_run(spark, small_dir):
