@@ -20,7 +20,7 @@ from graphloom.sources.lines import (
     parse_matrix_lines,
 )
 from graphloom.sources.tables import read_table, scratch_path
-from graphloom.sources.text import _fs_path, fail_if_exists, is_complete, path_exists
+from graphloom.sources.text import fs_path, fail_if_exists, is_complete, path_exists
 
 # ------------------------------------------------------------------------- parsing
 
@@ -205,7 +205,7 @@ def _versions(spark: SparkSession, store: str) -> list[tuple[int, str]]:
     """Complete versions of a count store, oldest first: ``(number, path)``."""
     if not path_exists(spark, store):
         return []
-    fs, p = _fs_path(spark, store)
+    fs, p = fs_path(spark, store)
     out = []
     for s in fs.listStatus(p):
         name = s.getPath().getName()

@@ -26,7 +26,7 @@ from graphloom.operators.partition import first_seeds, init_state
 from graphloom.sources.lines import parse_follow_lines, parse_graph_lines, parse_matrix_lines
 from graphloom.sources.tables import read_table, scratch_path
 from graphloom.sources.text import (
-    _fs_path,
+    fs_path,
     cell_lines,
     fail_if_exists,
     is_complete,
@@ -180,7 +180,7 @@ def search_round(state: DataFrame, depth: int) -> DataFrame:
 def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not path_exists(spark, path):
         return []
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory())
 
 

@@ -22,9 +22,6 @@ from graphloom.functions.text import (
 )
 from graphloom.sources.text import read_text_lines
 
-QUARANTINE_COLUMNS = ["line_id", "file_name", "line_no", "reason"]
-
-
 # ---------------------------------------------------------------- follower lines
 
 

@@ -24,7 +24,7 @@ COUNT_LINE = r"(?s)^(.*)\t([0-9]+)\z"
 CELL_LINE = r"^\((-?[0-9]+), *(-?[0-9]+)\)\t *([^ \t]+)\z"
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -32,7 +32,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its (local, HDFS or object-store) file system."""
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     return bool(fs.exists(p))
 
 
