@@ -82,16 +82,14 @@ def follow_lines_report(lines: DataFrame) -> DataFrame:
 def first_deliveries(lines: DataFrame) -> DataFrame:
     """Drop re-delivered copies: keep, per (file_name, line_no), the earliest landed row.
 
-    Earliest means smallest ``landed_at``, then smallest ``line_id``.
+    Earliest means smallest ``landed_at``, then smallest ``line_id``. The whole
+    row rides in the minimum, so this is one grouped aggregation (one shuffle).
     """
-    best = lines.groupBy("file_name", "line_no").agg(
-        F.min(F.struct("landed_at", "line_id")).alias("first")
-    )
-    return lines.join(
-        best.select("file_name", "line_no", F.col("first.line_id").alias("line_id")),
-        ["file_name", "line_no", "line_id"],
-        "left_semi",
-    )
+    keys = ["file_name", "line_no"]
+    order = ["landed_at", "line_id"]
+    rest = [c for c in lines.columns if c not in keys + order]
+    best = lines.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("first"))
+    return best.select(*[F.col(c) if c in keys else F.col(f"first.{c}").alias(c) for c in lines.columns])
 
 
 # ------------------------------------------------------------------ matrix lines
