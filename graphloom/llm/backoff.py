@@ -30,8 +30,8 @@ class _Block:
         self.elsewhere: list[np.ndarray] = []
         self.total = 0
 
-    def ask(self, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Last-word positions, hashes and distinct hashes of the n-grams that other documents may hold.
+    def ask(self, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The n-grams that other documents may hold: positions of their last words, distinct hashes, places, counts.
 
         An n-gram occurs elsewhere only if its first and its last n - 1 words do.
         """
@@ -40,17 +40,15 @@ class _Block:
             shorter = self.elsewhere[order - 2]
             ends = ends[(shorter[ends] > 0) & (shorter[ends - 1] > 0)]
         grams = tokens.windows(self.hashes, order)[ends - order + 1]
-        return ends, grams, np.unique(grams)
+        return ends, *tokens.distinct(grams)
 
     def learn(self, order: int, answers: pa.Table) -> None:
         """Take in the corpus counts of one order, less each document's own."""
-        ends, grams, keys = self.ask(order)
+        ends, keys, at, _ = self.ask(order)
         counts = blocks.replies(answers, str(order))
         if order == 1:
             self.total, counts = int(counts[0]) if len(counts) else 0, counts[1:]
-        at = np.searchsorted(keys, grams)
-        own = self.doc[ends] * len(keys) + at
-        _, inverse, repeats = np.unique(own, return_inverse=True, return_counts=True)
+        _, inverse, repeats = tokens.distinct(self.doc[ends] * len(keys) + at)
         elsewhere = np.zeros(len(self.hashes), dtype=np.int64)
         elsewhere[ends] = counts[at] - repeats[inverse]
         self.elsewhere.append(elsewhere)
@@ -103,7 +101,7 @@ def backoff_scores(
 
     def ask_words(key: tuple, table: pa.Table) -> pa.Table:
         block = _Block(table)
-        keys, counts = np.unique(block.ask(1)[1], return_counts=True)
+        _, keys, _, counts = block.ask(1)
         keys, counts = np.append(_TOTAL, keys), np.append(len(block.hashes), counts)
         return blocks.questions(key[0].as_py(), "1", n_ranges, keys, counts)
 
@@ -112,7 +110,7 @@ def backoff_scores(
             block = _Block(table)
             for shorter in range(1, known + 1):
                 block.learn(shorter, answers)
-            keys, counts = np.unique(block.ask(known + 1)[1], return_counts=True)
+            _, keys, _, counts = block.ask(known + 1)
             return blocks.questions(key[0].as_py(), str(known + 1), n_ranges, keys, counts)
 
         return ask

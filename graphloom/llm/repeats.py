@@ -61,7 +61,7 @@ class _Block:
 
 def _repeated_anchors(block: _Block, window: int, answers: pa.Table) -> np.ndarray:
     at, hashes = block.anchors(window)
-    _, inverse = np.unique(hashes, return_inverse=True)
+    _, inverse, _ = tokens.distinct(hashes)
     repeated = np.zeros(len(block.hashes), dtype=bool)
     repeated[at] = blocks.replies(answers, "anchor")[inverse] > 0
     return repeated
@@ -93,7 +93,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, doc_id: str = "doc_id", te
 
     def ask_anchors(key: tuple, table: pa.Table) -> pa.Table:
         _, hashes = _Block.read(table).anchors(window)
-        keys, counts = np.unique(hashes, return_counts=True)
+        keys, _, counts = tokens.distinct(hashes)
         return blocks.questions(key[0].as_py(), "anchor", n_ranges, keys, np.minimum(counts, 2))
 
     def ask_windows(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:

@@ -91,6 +91,17 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(_spans(hashes, _WINDOW_BASE, starts, starts + width) + np.uint64(width))
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct values, the place of each value among them, and their counts."""
+    order = np.argsort(values)
+    ordered = values[order]
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    places = np.empty(len(values), dtype=np.int64)
+    places[order] = np.cumsum(new) - 1
+    return ordered[new], places, np.diff(np.append(np.flatnonzero(new), len(values)))
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of about `size` bytes: first row, bytes and offsets of each run.
 
