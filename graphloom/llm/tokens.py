@@ -59,6 +59,12 @@ def _spans(values: np.ndarray, base: int, starts: np.ndarray, ends: np.ndarray)
     return (total[ends] - total[starts]) * _powers(pow(base, -1, 1 << 64), size)[starts]
 
 
+def byte_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of every span."""
+    spans = _spans(data.astype(np.uint64) + np.uint64(1), _BASE, starts, ends)
+    return mix(spans + (ends - starts).astype(np.uint64))
+
+
 class Words:
     """The words of a run of texts: hash, text number, and byte span in `data`."""
 
@@ -78,8 +84,7 @@ class Words:
         self.counts = np.diff(self.bounds)
 
     def hashes(self) -> np.ndarray:
-        spans = _spans(self.data.astype(np.uint64) + np.uint64(1), _BASE, self.starts, self.ends)
-        return mix(spans + (self.ends - self.starts).astype(np.uint64))
+        return byte_spans(self.data, self.starts, self.ends)
 
 
 def windows(hashes: np.ndarray, width: int) -> np.ndarray:
