@@ -96,8 +96,7 @@ def backoff_scores(
     range, and joined back to the documents' n-grams. Only n-grams whose shorter
     parts occur elsewhere are looked up.
     """
-    blocked = blocks.in_blocks(docs, doc_id, text)
-    n_ranges = blocks.ranges(docs)
+    blocked, n_ranges = blocks.in_blocks(docs, doc_id, text)
 
     def ask_words(key: tuple, table: pa.Table) -> pa.Table:
         block = _Block(table)

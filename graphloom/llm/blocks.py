@@ -22,8 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Text bytes per block. A block's task holds about 15 times as much in memory.
+#: Most text bytes per block, on average. A block's task holds about 15 times as much in memory.
 BLOCK_BYTES = 8 << 20
+#: Text bytes below which a further block or key range costs more than it helps.
+LEAST_BYTES = 1 << 18
 
 QUESTIONS = "range int, block int, part string, keys binary, facts binary"
 ANSWERS = "block int, part string, range int, facts binary"
@@ -48,19 +50,23 @@ def unpack(data: bytes) -> np.ndarray:
     )
 
 
-def in_blocks(docs: DataFrame, doc_id: str, text: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Documents as (block, doc_id, text), with enough blocks for about `block_bytes` of text in each."""
+def in_blocks(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, int]:
+    """Documents as (block, doc_id, text), and the number of key ranges to use with them.
+
+    There are enough blocks to keep every shuffle partition busy and to hold at most
+    about BLOCK_BYTES each, and as many ranges as shuffle partitions. Both are fewer
+    for small inputs, because each block sends each range a row.
+    """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    blocks = max(2 * ranges(docs), -(-size // block_bytes))
-    return docs.select(
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    useful = 1 + size // LEAST_BYTES
+    blocks = max(min(2 * partitions, useful), -(-size // BLOCK_BYTES))
+    rows = docs.select(
         F.pmod(F.xxhash64(F.col(doc_id)), F.lit(blocks)).cast("int").alias("block"),
         F.col(doc_id).cast("bigint").alias("doc_id"),
         F.col(text).alias("text"),
     )
-
-
-def ranges(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows, min(partitions, useful)
 
 
 def questions(block: int, part: str, n_ranges: int, keys: np.ndarray, facts: np.ndarray) -> pa.Table:

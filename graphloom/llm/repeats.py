@@ -88,8 +88,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, doc_id: str = "doc_id", te
     """
     if window < PERIOD:
         raise ValueError(f"window must be at least {PERIOD} words")
-    blocked = blocks.in_blocks(docs, doc_id, text)
-    n_ranges = blocks.ranges(docs)
+    blocked, n_ranges = blocks.in_blocks(docs, doc_id, text)
 
     def ask_anchors(key: tuple, table: pa.Table) -> pa.Table:
         _, hashes = _Block.read(table).anchors(window)
