@@ -7,7 +7,7 @@ There the blocks' questions meet, and each gets an array of answers in the order
 of its keys. The block's task reads its documents again (the same shuffle files),
 finds the same keys in the same order, and lines the answers up with them.
 
-A key costs 8 bytes of shuffle, plus its value. However often a key occurs, a
+A key costs about 6 bytes of shuffle, plus its value. However often a key occurs, a
 block asks about it once, so frequent keys do not pile up in one task. A block's
 content depends only on the document ids, so a task that runs again on another
 executor builds the same questions.
@@ -31,6 +31,25 @@ QUESTIONS = "range int, block int, part string, keys binary, facts binary"
 ANSWERS = "block int, part string, range int, facts binary"
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on: the shuffle's compression then removes the zeros."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+
+
+def _from_planes(data: bytes, dtype: str, offset: int = 0) -> np.ndarray:
+    planes = np.frombuffer(data, dtype=np.uint8, offset=offset).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as differences, which are short where there are many keys."""
+    return _planes(np.diff(keys, prepend=np.uint64(0)).astype("<u8"))
+
+
+def unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_from_planes(data, "<u8"), dtype=np.uint64)
+
+
 def pack(values: np.ndarray) -> bytes:
     """Integers as their minimum and the differences from it, in the fewest bytes each."""
     if not len(values):
@@ -39,15 +58,13 @@ def pack(values: np.ndarray) -> bytes:
     above = values.astype(np.int64) - low
     top = int(above.max())
     width = next(w for w in (1, 2, 4, 8) if top < 1 << (8 * w - 1))
-    return bytes([width]) + low.to_bytes(8, "little", signed=True) + above.astype(f"<i{width}").tobytes()
+    return bytes([width]) + low.to_bytes(8, "little", signed=True) + _planes(above.astype(f"<i{width}"))
 
 
 def unpack(data: bytes) -> np.ndarray:
     if not data:
         return np.zeros(0, dtype=np.int64)
-    return np.frombuffer(data, dtype=f"<i{data[0]}", offset=9).astype(np.int64) + int.from_bytes(
-        data[1:9], "little", signed=True
-    )
+    return _from_planes(data, f"<i{data[0]}", 9).astype(np.int64) + int.from_bytes(data[1:9], "little", signed=True)
 
 
 def in_blocks(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, int]:
@@ -79,7 +96,7 @@ def questions(block: int, part: str, n_ranges: int, keys: np.ndarray, facts: np.
             "range": pa.array(filled, pa.int32()),
             "block": pa.array([block] * len(filled), pa.int32()),
             "part": pa.array([part] * len(filled), pa.string()),
-            "keys": pa.array([keys[cuts[r] : cuts[r + 1]].tobytes() for r in filled], pa.binary()),
+            "keys": pa.array([pack_keys(keys[cuts[r] : cuts[r + 1]]) for r in filled], pa.binary()),
             "facts": pa.array([pack(facts[cuts[r] : cuts[r + 1]]) for r in filled], pa.binary()),
         }
     )
@@ -89,7 +106,7 @@ def answer(asked: DataFrame, combine: np.ufunc, reply: Callable[[np.ndarray, np.
     """Combine each key's facts over all blocks, and send every block `reply(combined, own)`."""
 
     def resolve(table: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.frombuffer(x.as_py(), dtype=np.uint64) for x in table["keys"]])
+        keys = np.concatenate([unpack_keys(x.as_py()) for x in table["keys"]])
         own = np.concatenate([unpack(x.as_py()) for x in table["facts"]])
         order = np.argsort(keys, kind="stable")
         first = np.flatnonzero(np.concatenate(([True], np.diff(keys[order]) != 0)))
