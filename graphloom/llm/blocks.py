@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 #: Most text bytes per block, on average. A block's task holds about 15 times as much in memory.
 BLOCK_BYTES = 8 << 20
 #: Text bytes below which a further block or key range costs more than it helps.
-LEAST_BYTES = 1 << 18
+LEAST_BYTES = 1 << 19
 
 QUESTIONS = "range int, block int, part string, keys binary, facts binary"
 ANSWERS = "block int, part string, range int, facts binary"
@@ -33,10 +33,12 @@ ANSWERS = "block int, part string, range int, facts binary"
 
 def _planes(values: np.ndarray) -> bytes:
     """All first bytes, then all second bytes and so on: the shuffle's compression then removes the zeros."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
 
 
 def _from_planes(data: bytes, dtype: str, offset: int = 0) -> np.ndarray:
+    if len(data) == offset:
+        return np.zeros(0, dtype=dtype)
     planes = np.frombuffer(data, dtype=np.uint8, offset=offset).reshape(np.dtype(dtype).itemsize, -1)
     return np.ascontiguousarray(planes.T).view(dtype).ravel()
 
@@ -50,21 +52,27 @@ def unpack_keys(data: bytes) -> np.ndarray:
     return np.cumsum(_from_planes(data, "<u8"), dtype=np.uint64)
 
 
+_HEAD = np.dtype([("size", "<i8"), ("low", "<i8"), ("width", "<i8")])
+
+
 def pack(values: np.ndarray) -> bytes:
-    """Integers as their minimum and the differences from it, in the fewest bytes each."""
+    """Integers as their minimum, one bit each for whether they are above it, and the differences that are not 0."""
     if not len(values):
         return b""
-    low = int(values.min())
-    above = values.astype(np.int64) - low
-    top = int(above.max())
-    width = next(w for w in (1, 2, 4, 8) if top < 1 << (8 * w - 1))
-    return bytes([width]) + low.to_bytes(8, "little", signed=True) + _planes(above.astype(f"<i{width}"))
+    above = values.astype(np.int64) - int(values.min())
+    width = next(w for w in (1, 2, 4, 8) if int(above.max()) < 1 << (8 * w - 1))
+    head = np.array([(len(values), int(values.min()), width)], dtype=_HEAD)
+    return head.tobytes() + np.packbits(above != 0).tobytes() + _planes(above[above != 0].astype(f"<i{width}"))
 
 
 def unpack(data: bytes) -> np.ndarray:
     if not data:
         return np.zeros(0, dtype=np.int64)
-    return _from_planes(data, f"<i{data[0]}", 9).astype(np.int64) + int.from_bytes(data[1:9], "little", signed=True)
+    size, low, width = np.frombuffer(data, dtype=_HEAD, count=1)[0].item()
+    bits = np.frombuffer(data, dtype=np.uint8, offset=_HEAD.itemsize, count=-(-size // 8))
+    out = np.zeros(size, dtype=np.int64)
+    out[np.unpackbits(bits, count=size) > 0] = _from_planes(data, f"<i{width}", _HEAD.itemsize + len(bits))
+    return out + low
 
 
 def in_blocks(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, int]:
