@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 SPACE_CLASS = r" \t\r\n\x0B\f"
 # One follower token: a maximal run of any other characters.
 TOKEN_PATTERN = r"[^ \t\r\n\x0B\f]+"
-# A signed decimal integer written with ASCII digits only.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+# A signed decimal integer written with ASCII digits only. \z is the absolute
+# end of the text; $ would also match before a final line break.
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # A decimal number with optional sign, fraction and exponent, or NaN.
-DECIMAL_PATTERN = r"^(NaN|[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
+DECIMAL_PATTERN = r"^(NaN|[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,12 +31,12 @@ def tokens(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Trim the token separators (space, tab, CR, LF, VT, FF) from both ends."""
-    return F.regexp_replace(_col(c), rf"^[{SPACE_CLASS}]+|[{SPACE_CLASS}]+$", "")
+    return F.regexp_replace(_col(c), rf"^[{SPACE_CLASS}]+|[{SPACE_CLASS}]+\z", "")
 
 
 def strip_blanks(c: Column | str) -> Column:
     """Trim spaces and tabs only from both ends."""
-    return F.regexp_replace(_col(c), r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(_col(c), r"^[ \t]+|[ \t]+\z", "")
 
 
 def drop_trailing_cr(c: Column | str) -> Column:
@@ -46,7 +47,7 @@ def drop_trailing_cr(c: Column | str) -> Column:
 
 def is_blank(c: Column | str) -> Column:
     """True for an empty line or one made only of token separators."""
-    return _col(c).rlike(rf"^[{SPACE_CLASS}]*$")
+    return _col(c).rlike(rf"^[{SPACE_CLASS}]*\z")
 
 
 def is_integer_text(c: Column | str) -> Column:

@@ -58,7 +58,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(kept).distinct()
 
 
-def weak_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def weak_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest id of its weakly connected component.
 
     ``nodes`` has ``id``; ``edges`` has ``src, dst`` (direction ignored). Uses
@@ -66,7 +66,7 @@ def weak_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -
     O(log^2 n) rounds and ends with every component a star around its minimum.
     """
     current = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
-    for _ in range(max_rounds):
+    while True:
         nxt = materialize(_small_star(_large_star(current)))
         flagged = nxt.withColumn("_new", F.lit(True)).join(
             current.withColumn("_old", F.lit(True)), ["src", "dst"], "full"
@@ -75,8 +75,6 @@ def weak_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -
         current = nxt
         if not changed:
             break
-    else:
-        raise RuntimeError("weak components did not converge")
     label = symmetric(current).groupBy("u").agg(F.min("v").alias("m"))
     label = label.select(F.col("u").alias("id"), F.least("u", "m").alias("component"))
     return nodes.select("id").distinct().join(label, "id", "left").select(
@@ -134,7 +132,7 @@ def _trim(nodes: DataFrame, arcs: DataFrame, rounds: int = 3) -> tuple[DataFrame
     return nodes, arcs, found
 
 
-def strong_components(nodes: DataFrame, arcs: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def strong_components(nodes: DataFrame, arcs: DataFrame) -> DataFrame:
     """Label every node with the smallest id of its strongly connected component.
 
     Trimming removes nodes on no cycle. Then each node is coloured with the
@@ -146,7 +144,7 @@ def strong_components(nodes: DataFrame, arcs: DataFrame, max_rounds: int = 1000)
     remaining = materialize(nodes.select("id").distinct())
     live = materialize(arcs.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     parts = []
-    for _ in range(max_rounds):
+    while True:
         remaining, live, singles = _trim(remaining, live)
         parts.append(singles)
         if remaining.isEmpty():
@@ -183,8 +181,6 @@ def strong_components(nodes: DataFrame, arcs: DataFrame, max_rounds: int = 1000)
         )
         if remaining.isEmpty():
             break
-    else:
-        raise RuntimeError("strong components did not converge")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -194,9 +190,7 @@ def strong_components(nodes: DataFrame, arcs: DataFrame, max_rounds: int = 1000)
 # ----------------------------------------------------------------------- PageRank
 
 
-def pagerank(
-    nodes: DataFrame, arcs: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 500
-) -> DataFrame:
+def pagerank(nodes: DataFrame, arcs: DataFrame, damping: float = 0.85, tol: float = 1e-6) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread evenly.
 
     Returns ``id, rank`` summing to 1. Iterates until the largest relative
@@ -226,7 +220,7 @@ def pagerank(
         "id",
     )
     dangling_mass = table.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iter):
+    while True:
         contrib = (
             weighted.join(table.select(F.col("id").alias("src"), "rank").hint("shuffle_hash"), "src")
             .groupBy(F.col("dst").alias("id"))
@@ -257,7 +251,7 @@ def pagerank(
 # ------------------------------------------------------------------------- k-core
 
 
-def core_numbers(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def core_numbers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Core number of every node of the undirected graph, by h-index iteration.
 
     Each node starts at its degree and repeatedly takes the h-index of its
@@ -270,7 +264,7 @@ def core_numbers(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -
             "id", F.coalesce("core", F.lit(0)).cast("long").alias("core")
         )
     )
-    for _ in range(max_rounds):
+    while True:
         vals = (
             sym.join(core.select(F.col("id").alias("v"), F.col("core").alias("cv")), "v")
             .join(core.select(F.col("id").alias("u"), F.col("core").alias("cu")), "u")
@@ -293,7 +287,6 @@ def core_numbers(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -
         core = nxt.drop("old")
         if not changed:
             return core
-    raise RuntimeError("core numbers did not converge")
 
 
 # -------------------------------------------------------------- label propagation

@@ -149,7 +149,7 @@ def _largest_ritz(alphas: list[float], betas: list[float]) -> tuple[float, float
     return float(vals[-1]), float(abs(vecs[-1, -1]))
 
 
-def top_singular_value(entries: DataFrame, tol: float = 1e-12, max_steps: int = 300) -> float:
+def top_singular_value(entries: DataFrame, tol: float = 1e-7) -> float:
     """Largest singular value of the canonical matrix, by Lanczos on ``M^T M``.
 
     Every vector lives in a DataFrame keyed by column index and every product is
@@ -166,9 +166,8 @@ def top_singular_value(entries: DataFrame, tol: float = 1e-12, max_steps: int =
     q = materialize(start.select("j", (F.col("x") / F.lit(norm)).alias("q"), F.lit(0.0).alias("p")))
     alphas: list[float] = []
     betas: list[float] = []
-    theta_prev = None
     beta_prev = 0.0
-    for _ in range(max_steps):
+    while True:
         u = cells.join(q.select("j", "q"), "j").groupBy("i").agg(F.sum(F.col("v") * F.col("q")).alias("u"))
         w = cells.join(u, "i").groupBy("j").agg(F.sum(F.col("v") * F.col("u")).alias("w"))
         state = materialize(q.join(w, "j", "left").select("j", "q", "p", F.coalesce("w", F.lit(0.0)).alias("w")))
@@ -180,15 +179,11 @@ def top_singular_value(entries: DataFrame, tol: float = 1e-12, max_steps: int =
         alphas.append(alpha)
         betas.append(beta)
         theta, weight = _largest_ritz(alphas, betas)
-        done = beta * weight <= tol * max(theta, 1e-300) or beta == 0.0
-        if theta_prev is not None and abs(theta - theta_prev) <= tol * max(theta, 1e-300):
-            done = True
-        theta_prev = theta
-        if done:
-            break
+        # The residual bounds the distance to a true eigenvalue.
+        if beta * weight <= tol * theta or beta == 0.0:
+            return math.sqrt(max(theta, 0.0))
         q = materialize(resid.select("j", (F.col("r") / F.lit(beta)).alias("q"), F.col("q").alias("p")))
         beta_prev = beta
-    return math.sqrt(max(theta_prev or 0.0, 0.0))
 
 
 def row_cosine_top_k(m: DataFrame, k: int = 5) -> DataFrame:

@@ -1,5 +1,5 @@
 """Approximate answers with bounded memory: quantiles, distinct counts, heavy
-hitters, sampled triangle counts, two-hop reach sketches and sampled products.
+hitters, two-hop reach sketches and sampled products.
 
 Sketches are built per task and merged; nothing gathers raw rows of a group in
 one place.
@@ -9,14 +9,11 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.operators import algorithms
 from graphloom.operators.follows import account_follows, following_counts
 from graphloom.operators.matrix import multiply
-from graphloom.sources.tables import materialize
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
@@ -46,39 +43,21 @@ def approx_distinct_followers(edges: DataFrame, lg_k: int = 14) -> DataFrame:
     )
 
 
-def _misra_gries(k: int):
-    """Per-task Misra-Gries summary of the ``key`` column with at most ``k`` counters."""
+def heavy_hitters(keys: DataFrame, share: float = 0.01, counters: int = 10_000) -> DataFrame:
+    """Keys holding more than ``share`` of the rows, with estimated counts, in one pass.
 
-    def summarize(batches):
-        counts: dict = {}
-        for batch in batches:
-            for key, c in batch["key"].value_counts().items():
-                counts[key] = counts.get(key, 0) + int(c)
-            if len(counts) > k:
-                cut = sorted(counts.values(), reverse=True)[k]
-                counts = {key: c - cut for key, c in counts.items() if c > cut}
-        yield pd.DataFrame({"key": list(counts.keys()), "count": list(counts.values())}, dtype=object).astype(
-            {"count": "int64"}
-        )
-
-    return summarize
-
-
-def heavy_hitters(keys: DataFrame, share: float = 0.01, counters: int = 2000) -> DataFrame:
-    """Keys holding more than ``share`` of the rows, with estimated counts.
-
-    Each task keeps a Misra-Gries summary of ``counters`` counters; summed
-    summaries undercount any key by at most F/(counters+1) for F rows. Keys
-    whose estimate clears three quarters of the share threshold are returned,
-    which with the default 2000 counters includes every key above ``share`` and
-    no key at or below half of it.
+    Uses Spark's mergeable frequent-items sketch with up to ``counters`` counters.
+    Keys whose estimate clears three quarters of the share threshold are returned.
+    With the default counters this includes every key above ``share`` and no key at
+    or below half of it.
     """
-    total = keys.count()
-    summaries = keys.select(F.col(keys.columns[0]).cast("string").alias("key")).mapInPandas(
-        _misra_gries(counters), "key string, count long"
+    wanted = min(counters, math.ceil(4 / (3 * share)) + 1)
+    found = keys.select(F.col(keys.columns[0]).cast("string").alias("key")).agg(
+        F.expr(f"approx_top_k(key, {wanted}, {counters})").alias("top"), F.count(F.lit(1)).alias("total")
+    )
+    return found.select("total", F.explode("top").alias("t")).where(F.col("t.count") > 0.75 * share * F.col("total")).select(
+        F.col("t.item").alias("key"), F.col("t.count").alias("est")
     )
-    merged = summaries.groupBy("key").agg(F.sum("count").alias("est"))
-    return merged.where(F.col("est") > F.lit(0.75 * share * total))
 
 
 def approx_top_followed(edges: DataFrame, share: float = 0.01) -> DataFrame:
@@ -87,28 +66,6 @@ def approx_top_followed(edges: DataFrame, share: float = 0.01) -> DataFrame:
     return hits.select(F.col("key").alias("account"), F.col("est").cast("long").alias("n_follows_est"))
 
 
-def colour_sampled_triangles(edges: DataFrame, edge_budget: int = 200_000_000, seed: int = 7) -> int:
-    """Triangle count estimated by colour sampling.
-
-    Nodes get one of c colours by hash; only edges with both ends of one colour
-    are kept (a 1/c sample) and each kept triangle stands for c^2. c is the
-    smallest number of colours that brings the kept edges under
-    ``edge_budget``; a graph already within budget is counted exactly.
-    """
-    sym = materialize(algorithms.symmetric(edges).where(F.col("u") < F.col("v")))
-    m = sym.count()
-    colours = max(1, math.ceil(m / edge_budget))
-    if colours == 1:
-        return algorithms.triangle_count(sym.select(F.col("u").alias("src"), F.col("v").alias("dst")))
-
-    def colour(c):
-        return F.pmod(F.xxhash64(F.lit(seed), c), F.lit(colours))
-
-    kept = sym.where(colour(F.col("u")) == colour(F.col("v")))
-    found = algorithms.triangle_count(kept.select(F.col("u").alias("src"), F.col("v").alias("dst")))
-    return int(round(found * colours * colours))
-
-
 def approx_two_hop_reach(arcs: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per node with an arc out: estimated distinct nodes c != f two arcs away.
 
@@ -132,24 +89,21 @@ def approx_two_hop_reach(arcs: DataFrame, lg_k: int = 14) -> DataFrame:
     )
 
 
-def sampled_product(m: DataFrame, n: DataFrame, pairs_per_index: int = 10_000, seed: int = 11) -> DataFrame:
-    """Unbiased estimate of ``M x N`` that caps the join fan-out of hot indices.
+def sampled_product(m: DataFrame, n: DataFrame, error: float = 0.1, seed: int = 11) -> DataFrame:
+    """Unbiased estimate of ``M x N`` from a sample of N's entries.
 
-    A shared index k joins |M_k| x |N_k| pairs. Each N entry of index k is kept
-    with probability p_k = min(1, pairs_per_index / (|M_k| x |N_k|)), decided by
-    a hash of its id and the seed (so the sample is repeatable), and scaled by
-    1 / p_k. Indices within the budget are multiplied exactly; a hot index
-    contributes about ``pairs_per_index`` pairs instead of all of them.
+    ``error`` is the aimed relative error in the Frobenius norm. An entry's weight w
+    is its size times the norm of the column of M that it meets. It is kept with
+    probability w / (w + t) and divided by it, where t = error^2 * sum(w^2) / sum(w).
+    One rule holds for all entries and sizes. The draw is a hash of the entry's id
+    and the seed, so the sample is repeatable.
     """
-    m_counts = m.groupBy(F.col("j").alias("k")).agg(F.count(F.lit(1)).alias("cm"))
-    n_counts = n.groupBy(F.col("i").alias("k")).agg(F.count(F.lit(1)).alias("cn"))
-    rate = m_counts.join(n_counts, "k").select(
-        "k", F.least(F.lit(1.0), F.lit(float(pairs_per_index)) / (F.col("cm") * F.col("cn"))).alias("p")
-    )
-    draw = F.pmod(F.xxhash64(F.lit(seed), "entry_id"), F.lit(1_000_000)) / F.lit(1_000_000.0)
-    sample = (
-        n.join(rate, n["i"] == rate["k"])
-        .where(draw < F.col("p"))
-        .select("entry_id", "i", "j", (F.col("v") / F.col("p")).alias("v"))
-    )
+    norms = m.groupBy(F.col("j").alias("k")).agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("norm"))
+    weighted = n.join(norms, n["i"] == norms["k"]).withColumn("w", F.abs("v") * F.col("norm"))
+    sums = weighted.agg(F.sum(F.col("w") * F.col("w")).alias("squares"), F.sum("w").alias("total")).first()
+    threshold = error * error * sums["squares"] / sums["total"] if sums["total"] else 0.0
+    steps = 1 << 53
+    draw = F.pmod(F.xxhash64(F.lit(seed), "entry_id"), F.lit(steps)) / F.lit(float(steps))
+    rate = F.col("w") / (F.col("w") + F.lit(threshold))
+    sample = weighted.where((F.col("w") > 0) & (draw < rate)).select("entry_id", "i", "j", (F.col("v") / rate).alias("v"))
     return multiply(m, sample)

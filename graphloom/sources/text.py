@@ -60,7 +60,7 @@ def parse_count_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     key = F.regexp_extract("value", COUNT_LINE, 1)
     count = F.regexp_extract("value", COUNT_LINE, 2).try_cast("long")
-    ok = F.col("value").rlike(COUNT_LINE) & (count > 0)
+    ok = F.coalesce(F.col("value").rlike(COUNT_LINE) & (count > 0), F.lit(False))
     parsed = lines.select("value", key.alias("key"), count.alias("count"), ok.alias("ok"))
     good = parsed.where("ok").select("key", "count")
     bad = parsed.where(~F.col("ok")).select(F.col("value").alias("line"), F.lit("malformed_count").alias("reason"))

@@ -54,49 +54,25 @@ def test_triangles_and_two_hop_estimates(spark, sf_dir):
         assert abs(got[f] - e) <= max(2, 0.05 * e)
 
 
-def test_colour_sampling_estimates(spark):
-    # A complete graph on 30 nodes has C(30, 3) = 4060 triangles.
-    edges = spark.createDataFrame([(a, b) for a in range(30) for b in range(a + 1, 30)], "src long, dst long")
-    assert sketches.colour_sampled_triangles(edges) == 4060
-    est = sketches.colour_sampled_triangles(edges, edge_budget=200)
-    assert 0 <= est <= 4060 * 20
-
-
-def test_sampled_product_exact_within_budget_and_unbiased(spark, small_dir):
+def test_sampled_product_keeps_its_error(spark, small_dir):
     from graphloom.operators.matrix import multiply, stored_entries
     from graphloom.sources.tables import read_table
 
     t = read_table(spark, small_dir, "matrix_entries")
     m, n = stored_entries(t, "M"), stored_entries(t, "N")
-    exact = multiply(m, n)
-    # With a budget above every index's fan-out the product is exact.
-    from helpers import assert_same_rows
-
-    assert_same_rows(sketches.sampled_product(m, n, 10**12), exact)
-    # With a small budget the estimate is unbiased: over independent seeds its
-    # mean lies within a few standard errors of the exact total.
-    total = exact.agg(F.sum("v")).first()[0]
-    runs = [sketches.sampled_product(m, n, 50, seed).agg(F.sum("v")).first()[0] or 0.0 for seed in range(16)]
-    mean = sum(runs) / len(runs)
-    spread = (sum((r - mean) ** 2 for r in runs) / (len(runs) - 1)) ** 0.5
-    assert abs(mean - total) <= 4 * spread / len(runs) ** 0.5 + 1e-9
-
-
-def test_sampled_product_caps_hot_index_fan_out(spark):
-    # Made-up operands: one shared index with 200 x 200 entries.
-    m = spark.createDataFrame([(i, i, 0, 1.0) for i in range(200)], "entry_id long, i long, j long, v double")
-    n = spark.createDataFrame([(1000 + j, 0, j, 1.0) for j in range(200)], "entry_id long, i long, j long, v double")
-    est = sketches.sampled_product(m, n, 4000)
-    kept = est.count()
-    assert kept < 200 * 200
-    total = est.agg(F.sum("v")).first()[0]
-    assert abs(total - 40000) <= 0.25 * 40000
+    exact = {(r.i, r.j): r.v for r in multiply(m, n).collect()}
+    norm = sum(v * v for v in exact.values()) ** 0.5
+    for error in (0.05, 0.2):
+        sampled = {(r.i, r.j): r.v for r in sketches.sampled_product(m, n, error).collect()}
+        assert len(sampled) < len(exact)
+        off = sum((exact[c] - sampled.get(c, 0.0)) ** 2 for c in exact) ** 0.5
+        assert 0 < off <= 1.5 * error * norm
 
 
 def test_factor_models_run(spark, small_dir):
     recs = estimates.follow_factorization_recommend(spark, small_dir)
     rows = recs.collect()
-    assert all(1 <= r.rank <= 10 for r in rows)
+    assert rows and all(1 <= r.rank <= 10 for r in rows)
     fitted = estimates.matrix_low_rank_approx(spark, small_dir).toPandas()
     assert len(fitted) > 0
     err = ((fitted.v - fitted.approx) ** 2).sum() ** 0.5

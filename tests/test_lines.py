@@ -189,3 +189,22 @@ def test_command_line_jobs(spark, scratch):
     main(["graph-partition", str(scratch / "graph.txt"), str(scratch / "gp"), "--seeds", "1"])
     sizes = sorted(r.value for r in spark.read.text(str(scratch / "gp" / "sizes")).collect())
     assert sizes == ["-1\t1", "1\t4"]
+
+
+def test_carriage_return_inside_a_field_is_not_a_number(spark):
+    from graphloom.functions import text
+
+    # Made-up fields: a line break after a number, and clean numbers.
+    rows = spark.createDataFrame([("3\r",), ("3\n",), ("3",), ("-7",)], "v string")
+    got = rows.select(text.is_integer_text("v"), text.strip_blanks("v")).collect()
+    assert [r[0] for r in got] == [False, False, True, True]
+    assert got[0][1] == "3\r"
+
+
+def test_count_beyond_64_bits_is_quarantined(spark):
+    from graphloom.sources.text import parse_count_lines
+
+    lines = spark.createDataFrame([("x\t99999999999999999999",), ("y\t3",)], "value string")
+    good, bad = parse_count_lines(lines)
+    assert [tuple(r) for r in good.collect()] == [("y", 3)]
+    assert [r.line for r in bad.collect()] == ["x\t99999999999999999999"]
