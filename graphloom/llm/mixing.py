@@ -39,7 +39,8 @@ def source_targets(sizes: DataFrame, weights: DataFrame) -> DataFrame:
     return rows.select("source", "source_size", "weight", target.alias("target"))
 
 
-#: Walks through a source's blocks in permuted order and picks each that still fits.
+#: Walks through a source's blocks in permuted order and picks each that still fits. At the
+#: end, one more block is picked if that brings the sum nearer to the target.
 _PICK = """
 aggregate(
     blocks,
@@ -49,7 +50,16 @@ aggregate(
         struct(taken.free - b.block_size AS free, concat(taken.picked, array(b.block)) AS picked),
         taken
     ),
-    taken -> taken.picked
+    taken -> concat(taken.picked, transform(
+        filter(
+            array(array_min(transform(
+                filter(blocks, b -> NOT array_contains(taken.picked, b.block)),
+                b -> struct(abs(b.block_size - taken.free) AS off, b.block AS block)
+            ))),
+            last -> last.off < taken.free
+        ),
+        last -> last.block
+    ))
 )
 """
 
@@ -133,7 +143,7 @@ def plan_mix(
     a source like any other; a source without a weight is not taken.
 
     Each source is cut into BLOCKS blocks by hash, and takes whole blocks, in
-    permuted order, as long as they fit below its target. The number of block draws per source is
+    permuted order, as long as they fit below its target, and a last one if that ends nearer. The number of block draws per source is
     then split recursively among the shards, so that every shard is a random part
     of the mix and the quotas add up exactly. Only per-block sums are shuffled.
     """
