@@ -33,7 +33,7 @@ def rebalance(slots: dict[int, int], shards: int, old: dict[int, int] | None = N
 
     Slots keep the shard they have in `old` as long as it is at most at the average.
     The others go, largest first, to the shard with the fewest bytes. Then single
-    slots move from the fullest to the emptiest shard while that brings them closer.
+    slots move from fuller shards to the emptiest while that brings two closer.
     """
     average = sum(slots.values()) / shards
     load, members, loose = [0] * shards, defaultdict(set), []
@@ -51,13 +51,8 @@ def rebalance(slots: dict[int, int], shards: int, old: dict[int, int] | None = N
         load[shard] = size + slots[slot]
         members[shard].add(slot)
         heapq.heappush(heap, (load[shard], shard))
-    while True:
-        full, empty = load.index(max(load)), load.index(min(load))
-        gap = load[full] - load[empty]
-        fitting = [s for s in members[full] if 0 < slots[s] < gap]
-        if not fitting:
-            break
-        slot = min(fitting, key=lambda s: (abs(gap - 2 * slots[s]), s))
+    while (move := _next_move(slots, load, members)) is not None:
+        slot, full, empty = move
         members[full].remove(slot)
         members[empty].add(slot)
         load[full] -= slots[slot]
@@ -65,6 +60,17 @@ def rebalance(slots: dict[int, int], shards: int, old: dict[int, int] | None = N
     return {slot: shard for shard, held in members.items() for slot in held}
 
 
+def _next_move(slots: dict[int, int], load: list[int], members: dict[int, set[int]]) -> tuple[int, int, int] | None:
+    """The slot to move to the emptiest shard, from the fullest one that can bring them closer by it."""
+    empty = load.index(min(load))
+    for full in sorted(range(len(load)), key=lambda shard: -load[shard]):
+        gap = load[full] - load[empty]
+        fitting = [slot for slot in members[full] if 0 < slots[slot] < gap]
+        if fitting:
+            return min(fitting, key=lambda slot: (abs(gap - 2 * slots[slot]), slot)), full, empty
+    return None
+
+
 def load_map(spark: SparkSession, folder: str, version: int) -> DataFrame:
     """One saved version of a slot map: slot, shard, bytes, rows."""
     return spark.read.schema(_MAP).parquet(f"{folder.rstrip('/')}/version={version}")
