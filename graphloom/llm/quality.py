@@ -250,12 +250,9 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass the base rules and the learned list."""
     rules = learn(docs, labels)
     counted = with_counts(docs, rules.marked_words, name="_counts")
-    names = {c: F.col(f"_counts.{c}") for c in COUNTS}
-    clashes = [c for c in docs.columns if c in names]
-    if clashes:
-        raise ValueError(f"rename these columns first: {clashes}")
-    kept = counted.withColumns(names).where(~base_failed() & rules.verdict())
-    return kept.select(*docs.columns)
+    # The rules name counts, so the document's own columns, which may have the same names, are put away.
+    judged = counted.select(F.struct(*docs.columns).alias("_document"), "_counts.*")
+    return judged.where(~base_failed() & rules.verdict()).select("_document.*")
 
 
 def judged_documents(spark: SparkSession, base_dir: str) -> DataFrame:
