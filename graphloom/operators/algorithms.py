@@ -292,16 +292,18 @@ def core_numbers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 # -------------------------------------------------------------- label propagation
 
 
-def label_propagation(nodes: DataFrame, edges: DataFrame, rounds: int = 5) -> DataFrame:
+def label_propagation(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Communities by synchronous label propagation on the undirected graph.
 
     Every node starts with its own id as label and, in each round, takes the
     label most frequent among its neighbours (ties to the smallest label).
-    Nodes without neighbours keep their own label.
+    Nodes without neighbours keep their own label. The labels end up constant or
+    alternating between two states; a node gets the smaller of its last two.
     """
     sym = materialize(symmetric(edges))
-    labels = materialize(nodes.select("id").distinct().select("id", F.col("id").alias("label")))
-    for _ in range(rounds):
+    start = nodes.select("id").distinct()
+    labels = materialize(start.select("id", F.col("id").alias("label"), F.lit(None).cast("long").alias("last")))
+    while True:
         counts = (
             sym.join(labels.select(F.col("id").alias("v"), "label"), "v")
             .groupBy("u", "label")
@@ -311,9 +313,15 @@ def label_propagation(nodes: DataFrame, edges: DataFrame, rounds: int = 5) -> Da
             F.max(F.struct("c", (-F.col("label")).alias("neg"))).alias("b")
         )
         labels = materialize(
-            labels.join(best, "id", "left").select("id", F.coalesce(-F.col("b.neg"), "label").alias("label"))
+            labels.join(best, "id", "left").select(
+                "id",
+                F.coalesce(-F.col("b.neg"), "label").alias("label"),
+                F.col("label").alias("last"),
+                F.col("last").alias("before"),
+            )
         )
-    return labels
+        if labels.where(~F.col("label").eqNullSafe(F.col("before"))).isEmpty():
+            return labels.select("id", F.least("label", "last").alias("label"))
 
 
 # ---------------------------------------------------------------------- triangles

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphloom.functions.text import strip_space, tokens, utc_date
+from graphloom.sources.tables import materialize
 
 
 def follow_tokens(edges: DataFrame) -> DataFrame:
@@ -159,13 +160,29 @@ def daily_follow_counts(edges: DataFrame) -> DataFrame:
     )
 
 
+_LOW_BITS = (1 << 33) - 1
+
+
+def numbered(df: DataFrame, order: list, name: str = "pos") -> DataFrame:
+    """Number all rows from 1 in the given order.
+
+    The rows are sorted in parallel and numbered within each partition; a table
+    with one row per partition holds how many rows come before it.
+    """
+    coded = materialize(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    rows = coded.withColumn("_part", F.shiftright("_id", 33))
+    before = (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_before")
+    offsets = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select("_part", before)
+    place = F.col("_before") + F.col("_id").bitwiseAND(F.lit(_LOW_BITS)) + 1
+    return rows.join(F.broadcast(offsets), "_part").select(*df.columns, place.alias(name))
+
+
 def text_ordered(df: DataFrame, key: str, pos_name: str = "pos") -> DataFrame:
-    """Number the rows of a small keyed result by its key written as text.
+    """Number the rows of a keyed result by its key written as text.
 
     This is the order of a text-keyed sort, where ``10`` comes before ``2``.
     """
-    w = Window.partitionBy(F.lit(0)).orderBy(F.col(key).cast("string"))
-    return df.withColumn(pos_name, F.row_number().over(w).cast("long"))
+    return numbered(df, [F.col(key).cast("string")], pos_name)
 
 
 def histogram_text_order(edges: DataFrame) -> DataFrame:

@@ -3,9 +3,8 @@
 Entries are a bag: repeated coordinates add up. Every product is an equi-join
 on the shared index followed by a grouped sum; the join output is pipelined
 into the map-side partial sum, so the fan-out of a shared index is combined per
-task before anything is shuffled. Operands are first brought to canonical form
-(one cell per coordinate), which removes repeated coordinates before the join
-and shrinks its fan-out without changing any sum.
+task before anything is shuffled. An index with many entries on both sides is
+spread over several tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphloom.operators.follows import ranked_top
+from graphloom.operators.joins import spread_join
 from graphloom.sources.tables import materialize
 
 
@@ -43,7 +43,7 @@ def partial_products(m: DataFrame, n: DataFrame) -> DataFrame:
     """Every product of an M entry and an N entry meeting on M's column = N's row."""
     left = m.select(F.col("entry_id").alias("m_entry_id"), "i", F.col("j").alias("k"), F.col("v").alias("a"))
     right = n.select(F.col("entry_id").alias("n_entry_id"), F.col("i").alias("k"), "j", F.col("v").alias("b"))
-    return left.join(right, "k").select(
+    return spread_join(left, right, "k").select(
         "m_entry_id", "n_entry_id", "i", "j", (F.col("a") * F.col("b")).alias("v")
     )
 
@@ -52,11 +52,12 @@ def multiply(m: DataFrame, n: DataFrame) -> DataFrame:
     """Sparse product ``C = M x N`` of two entry bags: ``i, j, v``.
 
     A cell is present when some pair of entries meets on the shared index, even
-    if its sum is zero; NaN in any pair makes the cell NaN.
+    if its sum is zero; NaN in any pair makes the cell NaN. Repeated entries are
+    multiplied one by one, which gives the same sums as adding them up first.
     """
-    left = canonical(m).select("i", F.col("j").alias("k"), F.col("v").alias("a"))
-    right = canonical(n).select(F.col("i").alias("k"), "j", F.col("v").alias("b"))
-    return left.join(right, "k").groupBy("i", "j").agg(F.sum(F.col("a") * F.col("b")).alias("v"))
+    left = m.withColumnsRenamed({"j": "k", "v": "a"})
+    right = n.withColumnsRenamed({"i": "k", "v": "b"})
+    return spread_join(left, right, "k").groupBy("i", "j").agg(F.sum(F.col("a") * F.col("b")).alias("v"))
 
 
 def transpose(entries: DataFrame) -> DataFrame:
@@ -99,14 +100,14 @@ def gram(m: DataFrame) -> DataFrame:
     cells = canonical(m)
     left = cells.select("i", F.col("j").alias("j1"), F.col("v").alias("a"))
     right = cells.select("i", F.col("j").alias("j2"), F.col("v").alias("b"))
-    return left.join(right, "i").groupBy("j1", "j2").agg(F.sum(F.col("a") * F.col("b")).alias("v"))
+    return spread_join(left, right, "i").groupBy("j1", "j2").agg(F.sum(F.col("a") * F.col("b")).alias("v"))
 
 
 def triple_product(m: DataFrame, n: DataFrame) -> DataFrame:
     """``M x N x N^T`` as two chained sparse products: cells ``(i, k2)``."""
     c = multiply(m, n).select("i", "j", F.col("v").alias("a"))
     nt = canonical(n).select(F.col("i").alias("k2"), "j", F.col("v").alias("b"))
-    return c.join(nt, "j").groupBy("i", "k2").agg(F.sum(F.col("a") * F.col("b")).alias("v"))
+    return spread_join(materialize(c), nt, "j").groupBy("i", "k2").agg(F.sum(F.col("a") * F.col("b")).alias("v"))
 
 
 def matrix_stats(table: DataFrame) -> DataFrame:
@@ -190,16 +191,16 @@ def row_cosine_top_k(m: DataFrame, k: int = 5) -> DataFrame:
     """For each row of canonical M, the ``k`` other rows with highest cosine.
 
     Dot products come from a self-join on the column index (the sparse product
-    ``M x M^T``), summed per row pair; each row's best ``k`` are kept with a
-    per-row window limit.
+    ``M x M^T``), summed once per unordered row pair; each row's best ``k`` are
+    kept with a per-row window limit.
     """
     cells = canonical(m).select("i", "j", "v")
     norms = cells.groupBy("i").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("norm")).where(F.col("norm") > 0)
     left = cells.select("i", "j", F.col("v").alias("a"))
     right = cells.select(F.col("i").alias("other"), "j", F.col("v").alias("b"))
     dots = (
-        left.join(right, "j")
-        .where(F.col("i") != F.col("other"))
+        spread_join(left, right, "j")
+        .where(F.col("i") < F.col("other"))
         .groupBy("i", "other")
         .agg(F.sum(F.col("a") * F.col("b")).alias("dot"))
         .where(F.col("dot") != 0)
@@ -209,7 +210,9 @@ def row_cosine_top_k(m: DataFrame, k: int = 5) -> DataFrame:
         .join(norms.select(F.col("i").alias("other"), F.col("norm").alias("norm2")), "other")
         .select("i", "other", (F.col("dot") / (F.col("norm") * F.col("norm2"))).alias("cosine"))
     )
-    w = Window.partitionBy("i").orderBy(F.col("cosine").desc(), F.col("other"))
+    ways = F.array(F.struct("i", "other"), F.struct(F.col("other").alias("i"), F.col("i").alias("other")))
+    scored = scored.select(F.explode(ways).alias("way"), "cosine").select("way.*", "cosine")
+    w =Window.partitionBy("i").orderBy(F.col("cosine").desc(), F.col("other"))
     return (
         scored.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)

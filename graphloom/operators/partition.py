@@ -133,6 +133,29 @@ def depth_histogram(assignment: DataFrame) -> DataFrame:
     return assignment.groupBy("depth").agg(F.count(F.lit(1)).alias("n_vertices"))
 
 
+def round_progress(adj: DataFrame, assignment: DataFrame, max_depth: int = 8) -> DataFrame:
+    """How the search advances: ``round, n_frontier, n_assigned, n_unassigned`` for every round.
+
+    ``n_frontier`` vertices spread in a round and ``n_assigned`` are reached in it;
+    ``n_unassigned`` listed vertices are left after it. Round 0 assigns the seeds.
+    """
+    never = max_depth + 1
+    listed = listed_vertices(adj).withColumn("listed", F.lit(1))
+    reached = assignment.join(listed, "vertex_id", "left").groupBy(
+        F.coalesce("depth", F.lit(never)).cast("long").alias("id")
+    ).agg(F.count(F.lit(1)).alias("n"), F.count("listed").alias("n_listed"))
+    rounds = adj.sparkSession.range(never + 1).join(reached, "id", "left").fillna(0)
+    # One row per round, so these windows see few rows whatever the graph's size.
+    order = Window.orderBy("id")
+    later = order.rowsBetween(1, Window.unboundedFollowing)
+    return rounds.select(
+        F.col("id").cast("int").alias("round"),
+        F.lag("n", 1, 0).over(order).alias("n_frontier"),
+        F.col("n").alias("n_assigned"),
+        F.sum("n_listed").over(later).alias("n_unassigned"),
+    ).where(F.col("round") <= max_depth)
+
+
 def init_state(adj: DataFrame, seeds: DataFrame) -> DataFrame:
     """Starting state: merged neighbour lists; seeds are their own centroid at depth 0."""
     marked = seeds.select("vertex_id", F.col("vertex_id").alias("centroid")).distinct()

@@ -109,6 +109,12 @@ def depth_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     return partition.depth_histogram(_assignment(spark, base_dir)[1])
 
 
+def partition_round_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vertices that spread, are reached and are left over in each round of the search."""
+    adj, assignment = _assignment(spark, base_dir)
+    return partition.round_progress(adj, assignment, MAX_DEPTH)
+
+
 def partition_cut_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Edges between clusters per ordered pair of centroids."""
     adj, assignment = _assignment(spark, base_dir)

@@ -6,6 +6,9 @@
 * graph partition: adjacency lines -> saved vertex state after loading and after
   every search round -> ``centroid<TAB>size`` lines (``-1`` for unreached).
 
+The results are written in order: histograms by their key as text (10 before 2),
+cells by row and column, sizes by centroid with the unreached first.
+
 Every job quarantines bad lines as Parquet (line id, file, line number, reason)
 next to its outputs and refuses to start when its output folder exists. The
 follower and matrix jobs return their output read back from the written text;
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 
 from graphloom.operators import matrix
 from graphloom.operators.adjacency import empty_ids
+from graphloom.operators.follows import sort_by_key
 from graphloom.operators.partition import first_seeds, init_state
 from graphloom.sources.lines import parse_follow_lines, parse_graph_lines, parse_matrix_lines
 from graphloom.sources.tables import read_table, scratch_path
@@ -75,7 +79,7 @@ def rebuild_histogram(spark: SparkSession, counts_path: str, out_dir: str) -> Da
     fail_if_exists(spark, out_dir)
     hist, bad = histogram_from_count_lines(spark.read.text(counts_path))
     bad.write.parquet(f"{out_dir}/quarantine")
-    write_counts(hist, "n_following", "n_users", f"{out_dir}/histogram")
+    write_counts(sort_by_key(hist, ["n_following"], as_text=True), "n_following", "n_users", f"{out_dir}/histogram")
     return _read_histogram(spark, f"{out_dir}/histogram")
 
 
@@ -85,7 +89,7 @@ def run_following_distribution(lines: DataFrame, out_dir: str) -> DataFrame:
     fail_if_exists(spark, out_dir)
     write_following_counts(lines, out_dir)
     hist, _ = histogram_from_count_lines(spark.read.text(f"{out_dir}/counts"))
-    write_counts(hist, "n_following", "n_users", f"{out_dir}/histogram")
+    write_counts(sort_by_key(hist, ["n_following"], as_text=True), "n_following", "n_users", f"{out_dir}/histogram")
     return _read_histogram(spark, f"{out_dir}/histogram")
 
 
@@ -119,7 +123,7 @@ def sum_partial_products(spark: SparkSession, partials_path: str, out_dir: str)
     partials, bad = parse_cell_lines(spark.read.text(partials_path))
     bad.write.parquet(f"{out_dir}/quarantine")
     cells = partials.groupBy("i", "j").agg(F.sum("v").alias("v"))
-    write_matrix_cells(cells, f"{out_dir}/product")
+    write_matrix_cells(sort_by_key(cells, ["i", "j"]), f"{out_dir}/product")
     return read_matrix_cells(spark, f"{out_dir}/product")[0]
 
 
@@ -129,7 +133,7 @@ def run_matrix_product(lines: DataFrame, out_dir: str) -> DataFrame:
     fail_if_exists(spark, out_dir)
     m, n, bad = matrix_operands(lines)
     bad.write.parquet(f"{out_dir}/quarantine")
-    write_matrix_cells(matrix.multiply(m, n), f"{out_dir}/product")
+    write_matrix_cells(sort_by_key(matrix.multiply(m, n), ["i", "j"]), f"{out_dir}/product")
     return read_matrix_cells(spark, f"{out_dir}/product")[0]
 
 
@@ -258,7 +262,7 @@ def run_graph_partition(
     if path_exists(spark, sizes_path) and not is_complete(spark, sizes_path):
         sizes_path = f"{out_dir}/sizes-{uuid.uuid4().hex}"
     if not path_exists(spark, sizes_path):
-        write_counts(sizes, "centroid", "n_vertices", sizes_path)
+        write_counts(sort_by_key(sizes, ["centroid"]), "centroid", "n_vertices", sizes_path)
     # The sizes come from the saved final state: in the text a seed whose id is
     # -1 could not be told apart from the unreached group.
     return sizes

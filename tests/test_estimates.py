@@ -1,8 +1,9 @@
-import pytest
-from pyspark.sql import functions as F
+from collections import Counter
 
 from graphloom.operators import sketches
+from graphloom.operators.follows import follow_arcs
 from graphloom.plans import estimates, follow_graph, follows
+from graphloom.sources.tables import read_table
 
 
 def test_quantiles_within_rank_bound(spark, sf_dir):
@@ -56,7 +57,6 @@ def test_triangles_and_two_hop_estimates(spark, sf_dir):
 
 def test_sampled_product_keeps_its_error(spark, small_dir):
     from graphloom.operators.matrix import multiply, stored_entries
-    from graphloom.sources.tables import read_table
 
     t = read_table(spark, small_dir, "matrix_entries")
     m, n = stored_entries(t, "M"), stored_entries(t, "N")
@@ -71,8 +71,11 @@ def test_sampled_product_keeps_its_error(spark, small_dir):
 
 def test_factor_models_run(spark, small_dir):
     recs = estimates.follow_factorization_recommend(spark, small_dir)
-    rows = recs.collect()
-    assert rows and all(1 <= r.rank <= 10 for r in rows)
+    found = Counter(r.follower_id for r in recs.collect())
+    arcs = follow_arcs(read_table(spark, small_dir, "follow_edges")).collect()
+    followed, accounts = Counter(r.src for r in arcs), {r.dst for r in arcs}
+    # Everyone gets 10 accounts, or all that they do not follow yet.
+    assert found == {f: min(10, len(accounts - {f}) - n) for f, n in followed.items()}
     fitted = estimates.matrix_low_rank_approx(spark, small_dir).toPandas()
     assert len(fitted) > 0
     err = ((fitted.v - fitted.approx) ** 2).sum() ** 0.5

@@ -153,8 +153,8 @@ def test_label_propagation_against_brute_force(spark, small_dir):
     for a, b in arcs:
         nbrs[a].add(b)
         nbrs[b].add(a)
-    label = {v: v for v in nodes}
-    for _ in range(5):
+    label, last, before = {v: v for v in nodes}, None, None
+    while label != before:
         nxt = {}
         for v in nodes:
             if not nbrs[v]:
@@ -165,9 +165,9 @@ def test_label_propagation_against_brute_force(spark, small_dir):
                 counts[label[w]] += 1
             best = max(counts.values())
             nxt[v] = min(lab for lab, c in counts.items() if c == best)
-        label = nxt
+        label, last, before = nxt, label, last
     got = {r.node: r.community for r in follow_graph.follow_label_propagation(spark, small_dir).collect()}
-    assert got == label
+    assert got == {v: min(label[v], last[v]) for v in nodes}
 
 
 def test_triangles_small_cases(spark):

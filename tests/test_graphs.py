@@ -98,3 +98,14 @@ def test_random_seed_sizes_law(spark, sf_dir):
     assert seeds <= {r.centroid for r in sizes}
     total = plans.vertex_assignment(spark, sf_dir).count()
     assert sum(r.n_vertices for r in sizes) == total
+
+
+def test_round_progress(spark, sf_dir):
+    # 1 -> 2 -> 3 with 3 listed, 4 reached but not listed, 8 out of reach.
+    adj = _adj(spark, ["1,2", "2,3,4", "3", "8,9"])
+    found = partition.round_progress(adj, partition.assign_vertices(adj, partition.first_seeds(adj, 1), 3), 3)
+    assert sorted(map(tuple, found.collect())) == [(0, 0, 1, 3), (1, 1, 1, 2), (2, 1, 2, 1), (3, 2, 0, 1)]
+    rows = sorted(plans.partition_round_progress(spark, sf_dir).collect())
+    assert [r.round for r in rows] == list(range(9))
+    total = plans.vertex_assignment(spark, sf_dir).count()
+    assert sum(r.n_assigned for r in rows) + rows[-1].n_unassigned == total

@@ -2,8 +2,9 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from graphloom.operators import matrix
+from graphloom.operators import joins, matrix
 from graphloom.plans import matrices as plans
 from helpers import assert_same_rows, duck
 
@@ -64,3 +65,22 @@ def test_identity_and_numpy(spark, small_dir):
     assert sigma == pytest.approx(np.linalg.svd(dense, compute_uv=False)[0], rel=1e-9)
     ident = m.select("j").distinct().selectExpr("0 AS entry_id", "j AS i", "j", "1.0 AS v")
     assert_same_rows(matrix.multiply(m, ident), matrix.canonical(m).select("i", "j", "v"))
+
+
+def test_frequent_index_is_spread_over_tasks(spark):
+    # Made-up entries: index 0 holds 4,500 entries on one side and 2,500 on the other.
+    left = spark.range(5000).selectExpr("id AS a", "IF(id < 4500, 0, id) AS k")
+    right = spark.range(3000).selectExpr("id AS b", "IF(id < 2500, 0, id + 2000) AS k")
+    joined = joins.spread_join(left, right, "k")
+    assert joined.columns == ["k", "a", "b"]
+    assert joined.distinct().count() == joined.count() == left.join(right, "k").count()
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        pairs = joins.spread_join(left, right, "k").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(pairs) >= 4 and max(r["count"] for r in pairs) < 0.5 * 4500 * 2500
