@@ -81,7 +81,8 @@ def learn(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
-    picked = known.join(sizes, "lang").where(F.pmod(F.xxhash64("text"), "n") < sample)
+    # One row per language, as many as the network has outputs.
+    picked = known.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("text"), "n") < sample)
     pieces = F.regexp_extract_all(
         F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"),
         F.lit(r"[^\x20\x09-\x0D]+"),
