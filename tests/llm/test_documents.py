@@ -280,3 +280,11 @@ def test_empty_tables(spark, docs, scratch):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert quality.keep_good(docs, labels).count() > 0
     assert quality.keep_good(none, labels).count() == 0
+
+
+def test_quality_filter_keeps_columns_named_like_its_counts(spark, docs):
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    named = docs.withColumn("n_words", F.lit("own"))
+    kept = quality.keep_good(named, labels)
+    assert kept.columns == named.columns
+    assert {r.n_words for r in kept.collect()} == {"own"}
