@@ -24,11 +24,11 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 #: The quantities that rules compare with thresholds, as SQL over the counts.
 MEASURES = {
     "words": "n_words",
-    "word_length": "word_chars / n_words",
-    "symbols_per_word": "n_symbols / n_words",
-    "duplicate_lines": "n_dup_lines / n_lines",
-    "repeated_words": "n_repeat_words / n_words",
-    "upper_case": "n_upper / word_chars",
+    "word_length": "try_divide(word_chars, n_words)",
+    "symbols_per_word": "try_divide(n_symbols, n_words)",
+    "duplicate_lines": "try_divide(n_dup_lines, n_lines)",
+    "repeated_words": "try_divide(n_repeat_words, n_words)",
+    "upper_case": "try_divide(n_upper, word_chars)",
     "marked_words": "n_marked",
 }
 

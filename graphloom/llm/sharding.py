@@ -32,8 +32,9 @@ def rebalance(slots: dict[int, int], shards: int, old: dict[int, int] | None = N
     """Assign slots (slot -> bytes) to shards of nearly equal bytes, moving as few as needed.
 
     Slots keep the shard they have in `old` as long as it is at most at the average.
-    The others go, largest first, to the shard with the fewest bytes. Then single
-    slots move from fuller shards to the emptiest while that brings two closer.
+    The others go, largest first, to the shard with the fewest bytes, or of equal
+    ones to that with the fewest slots. Then single slots move from fuller shards to
+    the emptiest while that brings two closer.
     """
     average = sum(slots.values()) / shards
     load, members, loose = [0] * shards, defaultdict(set), []
@@ -44,13 +45,13 @@ def rebalance(slots: dict[int, int], shards: int, old: dict[int, int] | None = N
             members[shard].add(slot)
         else:
             loose.append(slot)
-    heap = [(size, shard) for shard, size in enumerate(load)]
+    heap = [(size, len(members[shard]), shard) for shard, size in enumerate(load)]
     heapq.heapify(heap)
     for slot in loose:
-        size, shard = heapq.heappop(heap)
+        size, held, shard = heapq.heappop(heap)
         load[shard] = size + slots[slot]
         members[shard].add(slot)
-        heapq.heappush(heap, (load[shard], shard))
+        heapq.heappush(heap, (load[shard], held + 1, shard))
     while (move := _next_move(slots, load, members)) is not None:
         slot, full, empty = move
         members[full].remove(slot)
@@ -80,16 +81,18 @@ def save_map(docs: DataFrame, shards: int, folder: str, version: int = 1) -> Dat
     """Measure the slots of `docs`, edit the previous version of the map, and save it as `version`.
 
     Version 1 starts afresh; a later one needs its predecessor in `folder`. An
-    existing version is never overwritten. At most SLOTS rows reach the driver.
+    existing version is never overwritten. The map holds every slot, also those that
+    are still empty, so that it places later records too. At most SLOTS rows reach
+    the driver.
     """
     spark = docs.sparkSession
     measured = docs.groupBy(record_slot().alias("slot")).agg(
         F.sum(record_size()).alias("bytes"), F.count("*").alias("rows")
     )
-    rows = {row["slot"]: row for row in measured.collect()}
+    sizes = {slot: (0, 0) for slot in range(SLOTS)} | {slot: (size, rows) for slot, size, rows in measured.collect()}
     old = {} if version == 1 else {r["slot"]: r["shard"] for r in load_map(spark, folder, version - 1).collect()}
-    shard_of = rebalance({slot: row["bytes"] for slot, row in rows.items()}, shards, old)
-    edited = [(slot, shard_of[slot], rows[slot]["bytes"], rows[slot]["rows"]) for slot in sorted(rows)]
+    shard_of = rebalance({slot: size for slot, (size, _) in sizes.items()}, shards, old)
+    edited = [(slot, shard_of[slot], *sizes[slot]) for slot in sizes]
     spark.createDataFrame(edited, _MAP).coalesce(1).write.parquet(f"{folder.rstrip('/')}/version={version}")
     return load_map(spark, folder, version)
 

@@ -193,6 +193,9 @@ def test_sharding_balances_and_moves_little(spark, docs, scratch):
     assert sum(before[s] != after[s] for s in slots) <= 0.12 * len(slots)
     second = sharding.save_map(docs, 5, str(scratch), 2)
     assert {r.shard for r in second.collect()} == set(range(5))
+    # The map also places records that came after it was saved.
+    few = sharding.save_map(docs.where("doc_id < 3"), 4, str(scratch / "few"))
+    assert sharding.with_shards(docs, few).count() == docs.count()
 
 
 def test_quality_counts_and_rules(docs, texts):
