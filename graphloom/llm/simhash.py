@@ -168,7 +168,8 @@ def near_duplicates(
         prints.select(F.col("fingerprint").alias("id")), fingerprint_links(prints, distance)
     ).withColumnRenamed("id", "fingerprint")
     members = prints.join(labels, "fingerprint")
-    smallest = members.groupBy("component").agg(F.min("first").alias("component_id"))
+    # Saved first: a join right after an aggregation could not split a component with very many fingerprints.
+    smallest = materialize(members.groupBy("component").agg(F.min("first").alias("component_id")))
     by_print = members.join(smallest, "component").select("fingerprint", "component_id")
     return rows.join(by_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
