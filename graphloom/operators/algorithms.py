@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from graphloom.operators.joins import SavedEdges
 from graphloom.sources.tables import materialize, materialize_by
 
 
@@ -207,11 +208,10 @@ def pagerank(nodes: DataFrame, arcs: DataFrame, damping: float = 0.85, tol: floa
     out_deg = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
     # Arcs are saved partitioned by source and ranks by id, so joining ranks into
     # the arcs needs no shuffle; each round shuffles only the partial sums.
-    weighted = materialize_by(
+    weighted = SavedEdges.save(
         links.join(out_deg.withColumnRenamed("id", "src"), "src").select(
             "src", "dst", (F.lit(1.0) / F.col("out")).alias("w")
-        ),
-        "src",
+        )
     )
     table = materialize_by(
         ids.join(out_deg, "id", "left").select(
@@ -222,7 +222,7 @@ def pagerank(nodes: DataFrame, arcs: DataFrame, damping: float = 0.85, tol: floa
     dangling_mass = table.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     while True:
         contrib = (
-            weighted.join(table.select(F.col("id").alias("src"), "rank").hint("shuffle_hash"), "src")
+            weighted.join(table.select(F.col("id").alias("src"), "rank"))
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
         )

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.sources.tables import materialize
+from graphloom.sources.tables import materialize, materialize_by, shuffle_partitions
 
 #: Rows of one key that each side brings to one task, about.
 PART_ROWS = 1000
@@ -46,3 +48,43 @@ def spread_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         dealt(right, "_right_part", "_left_part"), [key, "_left_part", "_right_part"]
     )
     return pairs.drop("_left_part", "_right_part")
+
+
+@dataclass(frozen=True)
+class SavedEdges:
+    """Edges saved for loops that join them with rows per source in every round.
+
+    Most edges are partitioned by source, so a round need not shuffle them. A source
+    with more edges than an average partition holds is frequent. There are fewer
+    of those than partitions, and their edges are spread over all of them.
+    """
+
+    by_source: DataFrame
+    spread: DataFrame | None
+    frequent: DataFrame
+
+    @classmethod
+    def save(cls, edges: DataFrame) -> SavedEdges:
+        """Save ``edges``, which have ``src``, ``dst`` and any other columns."""
+        edges = materialize(edges)
+        partitions = shuffle_partitions(edges.sparkSession)
+        average = edges.count() / partitions
+        degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+        frequent = materialize(degrees.where(F.col("n") > average).select("src"))
+        if partitions == 1 or frequent.isEmpty():
+            return cls(materialize_by(edges, "src"), None, frequent)
+        few = F.broadcast(frequent)
+        spread = materialize(edges.join(few, "src", "left_semi").repartition(partitions, "src", "dst"))
+        return cls(materialize_by(edges.join(few, "src", "left_anti"), "src"), spread, frequent)
+
+    def join(self, state: DataFrame, unique: bool = True) -> DataFrame:
+        """Inner join on ``src`` with ``state``, which is partitioned by it.
+
+        With ``unique``, ``state`` has one row per source at most, so the rows of the
+        frequent sources are fewer than the partitions and are broadcast.
+        """
+        joined = self.by_source.join(state.hint("shuffle_hash"), "src")
+        if self.spread is None:
+            return joined
+        few = state.join(F.broadcast(self.frequent), "src", "left_semi")
+        return joined.unionByName(self.spread.join(F.broadcast(few) if unique else few, "src"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from graphloom.operators.adjacency import arcs, listed_vertices, merged_lines
 from graphloom.operators.follows import ranked_top
+from graphloom.operators.joins import SavedEdges
 from graphloom.sources.tables import materialize, materialize_by
 
 
@@ -80,8 +81,9 @@ def nearest_seed(edges: DataFrame, seeds: DataFrame, max_depth: int | None = 8)
     The edges are saved partitioned by source and every round's new vertices by
     id, so the frontier join and the "already reached" anti-joins are
     co-partitioned; a round shuffles only its offers, combined per target first.
+    The edges of very frequent sources are spread over all tasks instead.
     """
-    graph = materialize_by(edges.select("src", "dst").distinct(), "src")
+    graph = SavedEdges.save(edges.select("src", "dst").distinct())
     frontier = materialize_by(
         seeds.select(F.col("vertex_id").alias("id")).distinct().select("id", F.col("id").alias("centroid")),
         "id",
@@ -93,7 +95,7 @@ def nearest_seed(edges: DataFrame, seeds: DataFrame, max_depth: int | None = 8)
         # Hash joins built on the frontier and on each round's table: the saved
         # edges are streamed, never re-sorted.
         offers = (
-            graph.join(frontier.withColumnRenamed("id", "src").hint("shuffle_hash"), "src")
+            graph.join(frontier.withColumnRenamed("id", "src"))
             .groupBy(F.col("dst").alias("id"))
             .agg(F.min("centroid").alias("centroid"))
         )
@@ -214,7 +216,7 @@ def hop_distances(edges: DataFrame, sources: DataFrame, max_depth: int | None =
     is one row per (source, reached vertex). Tables are co-partitioned as in
     ``nearest_seed``, so a round shuffles only its new (source, vertex) pairs.
     """
-    graph = materialize_by(edges.select("src", "dst").distinct(), "src")
+    graph = SavedEdges.save(edges.select("src", "dst").distinct())
     frontier = materialize_by(
         sources.select(F.col("vertex_id").alias("seed")).distinct().select("seed", F.col("seed").alias("id")),
         "id",
@@ -224,7 +226,7 @@ def hop_distances(edges: DataFrame, sources: DataFrame, max_depth: int | None =
     while max_depth is None or depth < max_depth:
         depth += 1
         step = (
-            graph.join(frontier.withColumnRenamed("id", "src").hint("shuffle_hash"), "src")
+            graph.join(frontier.withColumnRenamed("id", "src"), unique=False)
             .select("seed", F.col("dst").alias("id"))
             .distinct()
         )
