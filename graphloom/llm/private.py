@@ -16,14 +16,17 @@ FORMS = {
     "card": r"(?=(?:[0-9][\x20-]?){11}[0-9])[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: A word with at least five digits, not too far apart, as a possible identifier.
-_CANDIDATE = r"(?<![A-Za-z0-9@._%+-])(?=(?:[A-Za-z@._%+-]{0,20}+[0-9]){5})[A-Za-z0-9@._%+-]++"
-#: The last word before a candidate, with the signs between them.
-_CONTEXT = r"\p{L}++\P{L}{1,8}+$"
+#: A word with a digit, an @ or an inner underscore, which words of prose lack, as a possible identifier.
+_CANDIDATE = (
+    r"(?<![\p{L}0-9@._%+-])(?=[\p{L}0-9@._%+-]*(?:[0-9@]|\p{L}_\p{L}))[\p{L}0-9@._%+-]*[\p{L}0-9]"
+)
+#: The last word before an identifier, with the signs between them. The end of an address is no word.
+_CONTEXT = r"(?<![\p{L}0-9][@._%+-]?)\p{L}[\p{L}0-9._-]*+[^\p{L}0-9]*+$"
 #: Matches whose positions are added up in one run.
 _RUN = 256
 _SPANS = "array<struct<start: int, end: int, value: string, before: string>>"
-_KNOWN = "array<struct<start: int, place: int, end: int, kind: string>>"
+_FOUND = "array<struct<start: int, place: int, end: int, kind: string>>"
+_KNOWN = "array<struct<start: int, place: int, end: int, kind: string, hash: bigint, context: string>>"
 
 
 def _spans(regex: str, text: Column) -> Column:
@@ -34,12 +37,14 @@ def _spans(regex: str, text: Column) -> Column:
     proportion for texts with very many matches.
     """
     values, between = F.regexp_extract_all(text, F.lit(regex), F.lit(0)), F.split(text, regex, -1)
-    pairs = F.filter(F.arrays_zip(values.alias("value"), between.alias("before")), lambda p: p["value"].isNotNull())
+    last = F.concat(F.array(F.lit("")), values)
+    pairs = F.arrays_zip(values.alias("value"), between.alias("before"), last.alias("last"))
+    pairs = F.filter(pairs, lambda p: p["value"].isNotNull())
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.char_length(pair["before"])
         end = start + F.char_length(pair["value"])
-        before = F.right(pair["before"], F.lit(40))
+        before = F.right(F.concat(pair["last"], pair["before"]), F.lit(40))
         found = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), before.alias("before"))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(found)).alias("found"))
 
@@ -60,6 +65,10 @@ def _spans(regex: str, text: Column) -> Column:
     return F.aggregate(runs, empty(f"array<{_SPANS}>"), join, lambda state: F.flatten(state["found"]))
 
 
+def _context(span: Column) -> Column:
+    return F.regexp_replace(F.lower(F.regexp_extract(span["before"], _CONTEXT, 0)), r"\s+", " ")
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -93,7 +102,12 @@ def _known_form(kind: str, place: int, text: Column) -> Column:
     named = F.transform(
         found,
         lambda s: F.struct(
-            s["start"].alias("start"), F.lit(place).alias("place"), s["end"].alias("end"), F.lit(kind).alias("kind")
+            s["start"].alias("start"),
+            F.lit(place).alias("place"),
+            s["end"].alias("end"),
+            F.lit(kind).alias("kind"),
+            F.xxhash64(s["value"]).alias("hash"),
+            _context(s).alias("context"),
         ),
     )
     possible = text.contains(marks[kind]) if kind in marks else text.isNotNull()
@@ -101,7 +115,7 @@ def _known_form(kind: str, place: int, text: Column) -> Column:
 
 
 def _known(text: Column) -> Column:
-    """Identifiers of known form: sorted array of (start, place, end, kind)."""
+    """Identifiers of known form: sorted array of (start, place, end, kind, hash, context)."""
     return F.array_sort(F.concat(*(_known_form(kind, place, text) for place, kind in enumerate(FORMS))))
 
 
@@ -109,9 +123,15 @@ def _contexts(found: DataFrame, rounds: int, least_seeds: int, confidence: float
     """Contexts that mostly precede identifiers, from the graph of contexts and the values they precede.
 
     Values of known form score 1. A context scores the mean of its distinct values,
-    with one more value of score 0 for caution, and another value scores as much as its best context.
+    with one more value of score 0 for caution. Another value scores the mean of its
+    contexts, so that a number like 7, which follows many words, says little about any of them.
     """
-    links = found.select(F.explode("candidates").alias("c")).select("c.context", "c.hash", "c.known")
+
+    def marked(spans: str, known: bool) -> Column:
+        return F.transform(spans, lambda s: F.struct(s["context"], s["hash"], F.lit(known).alias("known")))
+
+    links = found.select(F.explode(F.concat(marked("known", True), marked("candidates", False))).alias("c"))
+    links = links.select("c.context", "c.hash", "c.known").where("context != ''")
     links = materialize(links.groupBy("context", "hash").agg(F.max("known").alias("known")))
     values = links.groupBy("hash").agg(F.max(F.col("known").cast("double")).alias("score"))
     for _ in range(rounds):
@@ -120,7 +140,7 @@ def _contexts(found: DataFrame, rounds: int, least_seeds: int, confidence: float
         )
         scored = materialize(scored.where(F.col("seeds") >= least_seeds))
         values = links.join(scored.select("context", "score"), "context", "left").groupBy("hash").agg(
-            F.when(F.max("known"), 1.0).otherwise(F.coalesce(F.max("score"), F.lit(0.0))).alias("score")
+            F.when(F.max("known"), 1.0).otherwise(F.avg(F.coalesce("score", F.lit(0.0)))).alias("score")
         )
     return scored.where(F.col("score") >= confidence).select("context")
 
@@ -131,10 +151,10 @@ def find_identifiers(
     """Find identifiers in every text: doc_id and spans, an array of (start, place, end, kind).
 
     Emails, IP addresses, payment cards and phone numbers are found by their form.
-    They seed the search for others: the word before a known identifier is a
-    context, contexts are scored by how often an identifier follows, and a word with
-    digits after a context of high score is an identifier of kind `other`. A context
-    needs `least_seeds` distinct known identifiers. Positions count code points, ends are
+    They seed the search for others: the word before any known identifier is a
+    context. Contexts are scored by how many of the words with a digit, an @ or an inner
+    underscore that follow them are identifiers, and such a word after a context of high
+    score is an identifier of kind `other`. A context needs `least_seeds` distinct known identifiers. Positions count code points, ends are
     exclusive. Null and empty texts have no identifiers. `docs` needs doc_id and text.
     """
     text = F.col("text")
@@ -142,28 +162,28 @@ def find_identifiers(
         "known", F.coalesce(_known(text), F.array().cast(_KNOWN))
     )
     near = F.transform(
-        F.when(text.rlike("[0-9]"), _spans(_CANDIDATE, text)),
+        F.when(text.rlike("[0-9@_]"), _spans(_CANDIDATE, text)),
         lambda s: F.struct(
             s["start"].alias("start"),
             s["end"].alias("end"),
             F.xxhash64(s["value"]).alias("hash"),
-            F.lower(F.regexp_extract(s["before"], _CONTEXT, 0)).alias("context"),
-            F.exists("known", lambda k: (k["start"] < s["end"]) & (k["end"] > s["start"])).alias("known"),
+            _context(s).alias("context"),
         ),
     )
+
+    def new(c: Column) -> Column:
+        return (c["context"] != "") & ~F.exists("known", lambda k: (k["start"] < c["end"]) & (k["end"] > c["start"]))
+
     found = materialize(
-        rows.withColumn("candidates", F.filter(near, lambda c: c["context"] != "")).select(
-            "doc_id", "key", "known", "candidates"
-        )
+        rows.withColumn("candidates", F.filter(near, new)).select("doc_id", "key", "known", "candidates")
     )
     contexts = _contexts(found, rounds, least_seeds, confidence)
-    others = found.select("key", F.explode("candidates").alias("c")).where("NOT c.known").select(
-        "key", "c.start", "c.end", "c.context"
-    )
+    others = found.select("key", F.explode("candidates").alias("c")).select("key", "c.start", "c.end", "c.context")
     span = F.struct("start", F.lit(len(FORMS)).alias("place"), "end", F.lit("other").alias("kind"))
     # Repeated rows share a key, and each of them gets the same spans.
     added = others.join(contexts, "context").groupBy("key").agg(F.collect_set(span).alias("added"))
-    spans = F.array_sort(F.concat("known", F.coalesce("added", F.array().cast(_KNOWN))))
+    known = F.transform("known", lambda s: F.struct(s["start"], s["place"], s["end"], s["kind"]))
+    spans = F.array_sort(F.concat(known, F.coalesce("added", F.array().cast(_FOUND))))
     return found.join(added, "key", "left").select("doc_id", spans.alias("spans"))
 
 

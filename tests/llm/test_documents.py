@@ -226,10 +226,27 @@ def test_identifiers(spark):
     got = {r.doc_id: [(s.kind, rows[r.doc_id][s.start : s.end]) for s in r.spans] for r in
            private.find_identifiers(docs, least_seeds=3).collect()}
     assert got[0] == [("ip", "101.1.2.1"), ("email", "u1@example.org")]
+    assert got[9] == [("other", "88123456")]
     assert got[10] == [("card", "4111 1111 1111 1111"), ("phone", "+49 (170) 123-4567")]
     assert got[11] == got[12] == got[13] == []
 
 
+def test_words_before_any_known_form_lead_to_other_identifiers(spark):
+    # Made-up identifiers; none belongs to a person.
+    known = [f"E-mail: jane{'abcdefghi'[n]}@example.com\nPhone:   +1 (017) 555-771{n}, version {n}.0" for n in range(9)]
+    cards = [f"Card1: {c}" for c in ("4111 1111 1111 1111", "5500-0000-0000-0004", "4012888888881881", "4222222222222")]
+    rows = [*known, *cards, "e-mail: jd7.", "Phone: 5-71 or later", "card1: K4", "E-mail: jane_doe", "version 7.1",
+            "Phone: none", "jane@example.com, 12"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: [(s.kind, rows[r.doc_id][s.start : s.end]) for s in r.spans] for r in
+           private.find_identifiers(docs, least_seeds=3, confidence=0.6).collect()}
+    assert [kind for kind, _ in got[0]] == ["email", "phone"]
+    assert [got[n] for n in range(13, 20)] == [
+        [("other", "jd7")], [("other", "5-71")], [("other", "K4")], [("other", "jane_doe")], [], [],
+        [("email", "jane@example.com")],
+    ]
+
+
 def test_network_gradients():
     rng = np.random.default_rng(0)
     network, text, labels = gru.Network(3, width=4), rng.integers(97, 101, (5, 4)).astype(np.uint8), np.arange(5) % 3
