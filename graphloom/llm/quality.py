@@ -134,26 +134,39 @@ def _covered(rule: list[Condition], values: dict[str, np.ndarray]) -> np.ndarray
     return out
 
 
-def _grow(values: dict[str, np.ndarray], bad: np.ndarray, longest: int = 4) -> list[Condition]:
-    """Add the condition with the highest information gain until no good document is covered."""
+def _between(low: float, high: float) -> float:
+    """A threshold with few digits that has `low` below or at it and `high` above it."""
+    for digits in range(4, 18):
+        threshold = float(f"{(low + high) / 2:.{digits}g}")
+        if low <= threshold < high:
+            return threshold
+    return low
+
+
+def _grow(values: dict[str, np.ndarray], bad: np.ndarray, least: int, longest: int = 4) -> list[Condition]:
+    """Add the condition with the highest information gain until no good document is covered.
+
+    Every border between two distinct values of a measure is a possible threshold, so
+    that rare documents count too. The rule covers at least `least` bad documents, or is empty.
+    """
     rule: list[Condition] = []
     while len(rule) < longest:
         inside = _covered(rule, values)
         hits, total = (bad & inside).sum(), inside.sum()
-        if hits == total or not hits:
+        if hits == total or hits < least:
             break
         best, best_gain = None, 0.0
         for measure, x in values.items():
-            levels = np.unique(np.quantile(x[inside], np.linspace(0, 1, 65)))
-            for threshold in (levels[1:] + levels[:-1]) / 2:
-                for above in (True, False):
-                    condition = Condition(measure, above, float(f"{threshold:.4g}"))
-                    now = inside & condition.covers(values)
-                    kept = (bad & now).sum()
-                    if kept:
-                        gain = kept * (np.log2(kept / now.sum()) - np.log2(hits / total))
-                        if gain > best_gain + 1e-9:
-                            best, best_gain = condition, gain
+            order = np.argsort(x[inside], kind="stable")
+            x, below = x[inside][order], np.cumsum(bad[inside][order])
+            borders = np.flatnonzero(x[1:] > x[:-1])
+            for above in (True, False):
+                kept = hits - below[borders] if above else below[borders]
+                covered = total - borders - 1 if above else borders + 1
+                gains = kept * (np.log2(np.maximum(kept, 1) / covered) - np.log2(hits / total)) * (kept >= least)
+                if len(gains) and gains.max() > best_gain + 1e-9:
+                    at, best_gain = borders[gains.argmax()], gains.max()
+                    best = Condition(measure, above, _between(float(x[at]), float(x[at + 1])))
         if best is None:
             break
         rule.append(best)
@@ -166,29 +179,33 @@ def learn_rules(
     """Sequential covering: learn one rejecting rule at a time, and set aside what it covers.
 
     A rule grows on two thirds of the remaining documents, and loses its last
-    conditions as long as that improves it on the other third. Learning ends with
-    the first rule that covers too few bad documents there, or too many good ones.
+    conditions as long as that improves it on the other third. A rule that covers too few
+    bad documents there, or too many good ones, is dropped, and the bad documents that it
+    grew from are set aside. Learning ends when no further rule can grow.
     """
     rules: list[list[Condition]] = []
     growing = np.random.default_rng(seed).random(len(bad)) < 2 / 3
-    open_ = np.ones(len(bad), dtype=bool)
-    while (bad & open_).any():
-        grow = {k: x[open_ & growing] for k, x in values.items()}
+    open_, sought = np.ones(len(bad), dtype=bool), bad.copy()
+    while True:
+        # Bad documents of dropped rules neither count for new rules nor against them.
+        used = open_ & growing & (sought | ~bad)
         test, test_bad = {k: x[open_ & ~growing] for k, x in values.items()}, bad[open_ & ~growing]
-        rule = _grow(grow, bad[open_ & growing])
+        grown = _grow({k: x[used] for k, x in values.items()}, bad[used], least)
+        if not grown:
+            return rules
 
         def worth(length: int) -> tuple[float, int]:
-            inside = _covered(rule[:length], test)
+            inside = _covered(grown[:length], test)
             return ((2 * (test_bad & inside).sum() - inside.sum()) / max(1, inside.sum()), -length)
 
-        rule = rule[: max(range(1, len(rule) + 1), key=worth, default=0)]
+        rule = grown[: max(range(1, len(grown) + 1), key=worth)]
         inside = _covered(rule, test)
         hits = (test_bad & inside).sum()
-        if not rule or hits < least or hits < precision * inside.sum():
-            break
-        rules.append(rule)
-        open_ &= ~_covered(rule, values)
-    return rules
+        if hits < least or hits < precision * inside.sum():
+            sought &= ~_covered(grown, values)
+        else:
+            rules.append(rule)
+            open_ &= ~_covered(rule, values)
 
 
 def _labelled(docs: DataFrame, labels: DataFrame, sample: int) -> DataFrame:

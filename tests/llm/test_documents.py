@@ -218,6 +218,20 @@ def test_quality_counts_and_rules(docs, texts):
     assert caught[bad].mean() > 0.9 and caught[~bad].mean() < 0.02
 
 
+def test_rules_find_rare_documents():
+    rng = np.random.default_rng(1)
+    values = {name: rng.random(6000) for name in quality.MEASURES}
+    rare = np.arange(6000) % 100 == 0
+    values["marked_words"] = np.where(rare, rng.integers(1, 6, 6000), 0).astype(float)
+    values["marked_words"][0] = 120
+    # Labels that no rule explains must not keep the rare documents from being learned.
+    unclear = (values["upper_case"] > 0.7) & (rng.random(6000) < 0.5)
+    for bad in (rare, rare | unclear):
+        rules = quality.learn_rules(values, bad)
+        caught = np.any([quality._covered(rule, values) for rule in rules], axis=0)
+        assert caught[rare].all() and caught[~bad].mean() < 0.01
+
+
 def test_identifiers(spark):
     # Made-up identifiers; none belongs to a person.
     known = [f"Client {n}0{n}.1.2.{n} and ref: u{n}@example.org" for n in range(1, 10)]
