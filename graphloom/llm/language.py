@@ -77,7 +77,8 @@ def learn(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Learn from about `sample` documents of each language, picked by a hash of their text.
 
     `docs` has text and lang; rows without either are skipped. At most WORDS distinct
-    words reach the driver, where the network is trained.
+    words reach the driver, where the network is trained. A longer run without spaces,
+    as in Chinese or Thai, counts as several words, and all its pieces are learned.
     """
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
@@ -85,17 +86,19 @@ def learn(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     picked = known.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("text"), "n") < sample)
     pieces = F.regexp_extract_all(
         F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"),
-        F.lit(r"[^\x20\x09-\x0D]+"),
+        F.lit(rf"[^\x20\x09-\x0D]{{1,{PIECE}}}"),
         F.lit(0),
     )
-    words = picked.select("lang", F.explode(pieces).alias("word")).groupBy("lang", "word").count()
-    rows = words.orderBy(F.xxhash64("word", "lang"), "word", "lang").limit(WORDS).collect()
+    counted = picked.select("lang", F.explode(pieces).alias("word")).groupBy("lang", "word").count()
+    rows = counted.orderBy(F.xxhash64("word", "lang"), "word", "lang").limit(WORDS).collect()
     languages = sorted({row["lang"] for row in rows})
     if len(languages) < 2:
         return LanguageModel(languages, None)
-    label = np.array([languages.index(row["lang"]) for row in rows])
-    weight = np.array([row["count"] for row in rows], dtype=float)
-    network = gru.train([row["word"].encode()[:PIECE] for row in rows], label, weight, len(languages))
+    words = [(row["word"].encode(), row) for row in rows]
+    cut = [(word[i : i + PIECE], row) for word, row in words for i in range(0, len(word), PIECE)]
+    label = np.array([languages.index(row["lang"]) for _, row in cut])
+    weight = np.array([row["count"] for _, row in cut], dtype=float)
+    network = gru.train([piece for piece, _ in cut], label, weight, len(languages))
     return LanguageModel(languages, network)
 
 

@@ -287,6 +287,16 @@ def test_language_on_held_out_documents(spark):
     assert {r.lang_pred for r in got if r.doc_id >= 900} == {"und"}
 
 
+def test_language_of_texts_without_spaces(spark):
+    # Made-up texts that start alike; only what follows the first piece tells the languages apart.
+    rng = random.Random(2)
+    made = {"x": "天地玄黄宇宙洪荒", "y": "いろはにほへとち"}
+    rows = [(i, "日月盈昃辰宿列张" + "".join(rng.choices(made["xy"[i % 2]], k=40)), "xy"[i % 2]) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = language.predict_language(docs.where("doc_id >= 100"), language.learn(docs.where("doc_id < 100"))).collect()
+    assert all(r.lang_pred == r.lang for r in got)
+
+
 def test_token_counts_match_the_tokenizer(docs, texts):
     from tokenizers import Tokenizer, models
 
