@@ -83,11 +83,11 @@ def test_aligned_texts(spark, models, walk):
     top = Counter()
     for (_, b), n in total.items():
         top[b] = max(top[b], n)
-    scored = alignment.with_link_scores(aligned, alignment.pair_counts(aligned)).collect()
+    scored = alignment.with_link_scores(aligned, alignment.pair_counts(docs, *models)).collect()
     assert len(scored) == len(texts)
     for row in scored:
         links = want[row.doc_id][0]
         assert row.n_best == sum(n for (a, b), n in links.items() if total[a, b] == top[b])
         assert row.count_sum == sum(n * total[pair] for pair, n in links.items())
     none = alignment.align_tokens(docs.limit(0), *models)
-    assert alignment.with_link_scores(none, alignment.pair_counts(none)).count() == 0
+    assert alignment.with_link_scores(none, alignment.pair_counts(docs.limit(0), *models)).count() == 0
