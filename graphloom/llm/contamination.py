@@ -36,46 +36,50 @@ class _Text:
         at = np.flatnonzero(self.left >= width)
         return at, tokens.windows(self.hashes, width)[at]
 
-    def winnowed(self, passage: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
-        """Text number and least k-gram hash of every passage; neighbours with the same hash count once."""
+    def winnowed(self, passage: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, hash and fingerprint (the least k-gram hash) of every passage."""
         grams = tokens.windows(self.hashes, gram)
-        at = np.flatnonzero(self.left >= passage)
+        at, found = self.windows(passage)
         if not len(at):
-            return at, np.zeros(0, dtype=np.uint64)
-        least = reduce(np.minimum, (grams[at + shift] for shift in range(passage - gram + 1)))
-        new = np.ones(len(at), dtype=bool)
-        new[1:] = (least[1:] != least[:-1]) | (self.text[at[1:]] != self.text[at[:-1]])
-        return self.text[at[new]], least[new]
+            return at, found, found
+        return at, found, reduce(np.minimum, (grams[at + shift] for shift in range(passage - gram + 1)))
 
 
-def _fingerprints(texts: pa.Array, passage: int, gram: int, short: list[int] | None) -> Iterator[tuple]:
-    """Row numbers and fingerprints of texts, in runs.
+def _passages(texts: pa.Array, passage: int, gram: int, short: list[int] | None) -> Iterator[tuple]:
+    """Row number, first word, number of words, hash and fingerprint of the passages of texts, in runs.
 
-    A text of fewer words than a passage is one window itself. `short` lists the
-    lengths of such items; without it the texts are the items.
+    A text of fewer words than a passage is one window itself, and its own fingerprint. `short`
+    lists the lengths of such items; without it the texts are the items.
     """
     for first, data, offsets in tokens.slices(texts):
         part = _Text(data, offsets)
-        rows, found = part.winnowed(passage, gram)
-        yield first + rows, found
-        for width in range(1, passage) if short is None else short:
-            at, found = part.windows(width)
-            if short is None:
-                whole = part.counts[part.text[at]] == width
-                at, found = at[whole], found[whole]
-            yield first + part.text[at], found
+        for width in [*(range(1, passage) if short is None else short), passage]:
+            at, found, prints = part.winnowed(passage, gram) if width == passage else (*part.windows(width), None)
+            if prints is None:
+                prints = found
+                if short is None:
+                    whole = part.counts[part.text[at]] == width
+                    at, found, prints = at[whole], found[whole], prints[whole]
+            rows = part.text[at]
+            yield first + rows, at - part.bounds[rows], np.full(len(at), width), found, prints
 
 
-def _emit(batches, key: str, text: str, passage: int, gram: int, short=None, held=None) -> Iterator[pa.RecordBatch]:
+_WINDOW = "gram bigint, window bigint"
+
+
+def _emit(batches, key: str, passage: int, gram: int, short=None, held=None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, found in _fingerprints(batch.column(text), passage, gram, short):
+        for rows, starts, widths, found, prints in _passages(batch.column("text"), passage, gram, short):
             if held is not None:
-                near = (found & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+                near = (prints & np.uint64(FILTER_BITS - 1)).astype(np.int64)
                 keep = held[near >> 3] >> (near & 7).astype(np.uint8) & 1 > 0
-                rows, found = rows[keep], found[keep]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(key).take(pa.array(rows)), pa.array(found.view(np.int64))], [key, "gram"]
-            )
+                rows, starts, widths, found, prints = (v[keep] for v in (rows, starts, widths, found, prints))
+            columns = [batch.column(key).take(pa.array(rows)), pa.array(prints.view(np.int64)), pa.array(found.view(np.int64))]
+            names = [key, "gram", "window"]
+            if held is not None:
+                columns += [pa.array(starts, pa.int32()), pa.array(widths, pa.int32())]
+                names += ["start", "width"]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
 
 def _filter(grams: DataFrame) -> np.ndarray:
@@ -103,28 +107,35 @@ def mark_overlaps(
     no words; an item without an id marks words but is not listed.
 
     Every passage has `passage - gram + 1` k-grams, and its least k-gram hash is
-    kept on both sides, so any shared passage shares a fingerprint. Documents and
-    items that do are joined, and their full passages compared. A fixed-size bitmap
-    of the benchmark's fingerprints removes most others before the join.
+    kept on both sides as its fingerprint. Passages are joined on the fingerprint together with
+    the hash of all their words, so a phrase shorter than a passage matches nothing, however
+    many items and documents hold it. A fixed-size bitmap of the benchmark's fingerprints
+    removes most other passages before the join. Only places and item ids are sent to documents.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text").isNotNull()).distinct()
-    items = items.withColumn("item", F.xxhash64("item_id", "text"))
-    item_grams = materialize(
-        items.mapInArrow(lambda b: _emit(b, "item", "text", passage, gram), "item bigint, gram bigint").distinct()
+    passages = materialize(
+        items.mapInArrow(lambda b: _emit(b, "item_id", passage, gram), f"item_id string, {_WINDOW}").distinct()
     )
     lengths = items.mapInArrow(_lengths(passage), "length bigint").distinct()
-    short, held = [row[0] for row in lengths.collect()], _filter(item_grams)
+    short, held = [row[0] for row in lengths.collect()], _filter(passages)
+
+    # Passages that occur in the same items form a class, so items are looked up once per class and document.
+    item = F.xxhash64("item_id")
+    classes = materialize(passages.groupBy("gram", "window").agg(F.xxhash64(F.bit_xor(item), F.count("*")).alias("class")))
+    members = passages.join(classes, ["gram", "window"]).select("class", "item_id").where("item_id is not null").distinct()
 
     # Rows that share an id and a text have the same result, so this key need not be unique.
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    grams = keyed.select("_key", "text").mapInArrow(
-        lambda b: _emit(b, "_key", "text", passage, gram, short, held), "_key bigint, gram bigint"
+    windows = keyed.select("_key", "text").mapInArrow(
+        lambda b: _emit(b, "_key", passage, gram, short, held), f"_key bigint, {_WINDOW}, start int, width int"
     )
-    found = grams.distinct().join(item_grams, "gram").select("_key", "item").distinct().join(items, "item")
-    found = found.groupBy("_key").agg(F.collect_list(F.struct("item_id", F.col("text").alias("words"))).alias("_items"))
+    hits = materialize(windows.distinct().join(classes, ["gram", "window"]).select("_key", "class", "start", "width"))
+    found = hits.groupBy("_key").agg(F.collect_list(F.struct("start", "width")).alias("_hits"))
+    ids = hits.select("_key", "class").distinct().join(members, "class").groupBy("_key")
+    found = found.join(ids.agg(F.sort_array(F.collect_set("item_id")).alias("_items")), "_key", "left")
 
     schema = StructType([*docs.schema.fields, *StructType.fromDDL(f"{name} {_OVERLAP}")])
-    return keyed.join(found, "_key", "left").mapInArrow(_extend(docs.columns, passage, name), schema)
+    return keyed.join(found, "_key", "left").mapInArrow(_extend(docs.columns, name), schema)
 
 
 def _lengths(passage: int):
@@ -139,34 +150,22 @@ def _lengths(passage: int):
     return lengths
 
 
-def _extend(columns: list[str], passage: int, name: str):
-    """Compare each document's passages with those of the items that share a fingerprint."""
-
-    def item_windows(text: str) -> tuple[int, np.ndarray]:
-        data = np.frombuffer(text.encode(), dtype=np.uint8)
-        part = _Text(data, np.array([0, len(data)]))
-        width = min(passage, len(part.hashes))
-        return width, part.windows(width)[1]
+def _extend(columns: list[str], name: str):
+    """Join each document's hits to the stretches of words that they cover together."""
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            candidates, out = batch.column("_items"), []
+            hits, items, out = batch.column("_hits"), batch.column("_items"), []
             for first, data, offsets in tokens.slices(batch.column("text")):
-                part = _Text(data, offsets)
-                for row, (start, end) in enumerate(zip(part.bounds[:-1], part.bounds[1:], strict=True)):
-                    near = candidates[first + row].as_py() or []
-                    hit, items = np.zeros(end - start, dtype=bool), set()
-                    by_width = {}
-                    for item in near:
-                        width, windows = item_windows(item["words"])
-                        if width not in by_width:
-                            by_width[width] = tokens.windows(part.hashes[start:end], width)
-                        at = np.flatnonzero(np.isin(by_width[width], windows))
-                        if len(at):
-                            items.add(item["item_id"])
-                            hit[(at[:, None] + np.arange(width)).ravel()] = True
-                    ids = sorted(items - {None})
-                    out.append({"n_words": int(end - start), "n_hit": int(hit.sum()), "items": ids})
+                for row, n_words in enumerate(tokens.Words(data, offsets, tokens.ALPHANUMERIC, True).counts.tolist(), first):
+                    own, hit = hits[row].values, 0
+                    if own is not None:
+                        start, width = (own.field(k).to_numpy() for k in (0, 1))
+                        change = np.zeros(n_words + 1, dtype=np.int64)
+                        np.add.at(change, start, 1)
+                        np.add.at(change, start + width, -1)
+                        hit = int((np.cumsum(change[:-1]) > 0).sum())
+                    out.append({"n_words": n_words, "n_hit": hit, "items": items[row].as_py() or []})
             kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string()))])
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in columns), pa.array(out, kind)], [*columns, name]
