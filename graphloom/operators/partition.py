@@ -120,6 +120,43 @@ def assign_vertices(adj: DataFrame, seeds: DataFrame, max_depth: int = 8) -> Dat
     return listed_vertices(adj).join(reached, "vertex_id", "full").select("vertex_id", "centroid", "depth")
 
 
+def improved_assignment(
+    assignment: DataFrame, adj: DataFrame, new_lines: DataFrame, seeds: DataFrame, max_depth: int = 8
+) -> DataFrame:
+    """A nearest-seed assignment after lines, and perhaps seeds, were added to the graph.
+
+    ``assignment`` holds for ``adj`` without ``new_lines``. Depths and, at equal depth, seeds
+    can only get smaller. The new edges and seeds make the first offers; then only vertices
+    that took a better one make offers to their neighbours, until none is better.
+    """
+    label = F.struct("depth", "centroid").alias("label")
+    saved = assignment.where(F.col("centroid").isNotNull()).select(F.col("vertex_id").alias("id"), label)
+    better = seeds.select(F.col("vertex_id").alias("id"), F.lit(0).alias("depth"), F.col("vertex_id").alias("centroid"))
+    better = better.select("id", label)
+
+    def offers(lines: DataFrame, frontier: DataFrame) -> DataFrame:
+        near = frontier.where(F.col("label.depth") < max_depth).withColumnRenamed("id", "src")
+        ways = lines.select(F.col("vertex_id").alias("src"), F.explode("adjacent").alias("id")).join(near, "src")
+        return ways.where(F.col("id").isNotNull()).select(
+            "id", F.struct((F.col("label.depth") + 1).alias("depth"), F.col("label.centroid").alias("centroid")).alias("label")
+        )
+
+    found, fresh = saved.limit(0), better.unionByName(offers(new_lines, saved))
+    while True:
+        known = saved.unionByName(found).groupBy("id").agg(F.min("label").alias("known"))
+        fresh = fresh.groupBy("id").agg(F.min("label").alias("label")).join(known, "id", "left")
+        fresh = materialize(fresh.where(F.col("known").isNull() | (F.col("label") < F.col("known"))).select("id", "label"))
+        if fresh.isEmpty():
+            break
+        found = materialize(found.unionByName(fresh).groupBy("id").agg(F.min("label").alias("label")))
+        fresh = offers(adj, fresh)
+    changed = found.select(F.col("id").alias("vertex_id"), F.col("label.centroid").alias("c"), F.col("label.depth").alias("d"))
+    listed = assignment.join(listed_vertices(new_lines), "vertex_id", "full")
+    return listed.join(changed, "vertex_id", "full").select(
+        "vertex_id", F.coalesce("c", "centroid").alias("centroid"), F.coalesce("d", "depth").alias("depth")
+    )
+
+
 def positive_seeds(seeds: DataFrame) -> DataFrame:
     """Drop seeds with id <= 0; they become ordinary vertices."""
     return seeds.where(F.col("vertex_id") > 0)

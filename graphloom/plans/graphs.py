@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.operators import adjacency, algorithms, partition
+from graphloom.operators import adjacency, algorithms, balance, coverage, partition
 from graphloom.sources.tables import read_table
 
 SEEDS = 10
@@ -164,3 +164,15 @@ def graph_weak_components(spark: SparkSession, base_dir: str) -> DataFrame:
 def adjacency_two_hop_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Directed two-edge path counts between every pair of vertices."""
     return adjacency.two_hop_counts(_adj(spark, base_dir))
+
+
+def balanced_graph_partition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """10 parts of nearly equal size with few links between them, to spread the graph over workers."""
+    nodes, edges = _adjacency_graph(_adj(spark, base_dir))
+    return balance.balanced_parts(nodes, edges, 10).withColumnRenamed("id", "vertex_id")
+
+
+def covering_seeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fewest seeds from which every vertex can be reached."""
+    nodes, edges = _adjacency_graph(_adj(spark, base_dir))
+    return coverage.covering_seeds(nodes.where(F.col("id").isNotNull()), edges.where(F.col("dst").isNotNull()))

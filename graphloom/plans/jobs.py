@@ -219,6 +219,16 @@ def _save_round(state: DataFrame, state_dir: str, r: int) -> DataFrame:
     return state.sparkSession.read.parquet(path)
 
 
+def size_lines(sizes: DataFrame) -> DataFrame:
+    """Cluster sizes in the order of the text output: by centroid, with the unreached vertices as -1.
+
+    A seed -1 comes after the unreached ones, which then have a line even if there are none.
+    """
+    none = sizes.where("centroid = -1").select(F.lit(None).cast("long").alias("centroid"), F.lit(0).cast("long").alias("n_vertices"))
+    lines = sizes.unionByName(none).groupBy("centroid").agg(F.sum("n_vertices").alias("n_vertices"))
+    return lines.orderBy(F.coalesce("centroid", F.lit(-1)), F.col("centroid").asc_nulls_first())
+
+
 def run_graph_partition(
     lines: DataFrame,
     out_dir: str,
@@ -262,7 +272,7 @@ def run_graph_partition(
     if path_exists(spark, sizes_path) and not is_complete(spark, sizes_path):
         sizes_path = f"{out_dir}/sizes-{uuid.uuid4().hex}"
     if not path_exists(spark, sizes_path):
-        write_counts(sort_by_key(sizes, ["centroid"]), "centroid", "n_vertices", sizes_path)
+        write_counts(size_lines(sizes), "centroid", "n_vertices", sizes_path)
     # The sizes come from the saved final state: in the text a seed whose id is
     # -1 could not be told apart from the unreached group.
     return sizes
