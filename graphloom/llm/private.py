@@ -21,7 +21,7 @@ _CANDIDATE = (
     r"(?<![\p{L}0-9@._%+-])(?=[\p{L}0-9@._%+-]*(?:[0-9@]|\p{L}_\p{L}))[\p{L}0-9@._%+-]*[\p{L}0-9]"
 )
 #: The last word before an identifier, with the signs between them. The end of an address is no word.
-_CONTEXT = r"(?<![\p{L}0-9][@._%+-]?)\p{L}[\p{L}0-9._-]*+[^\p{L}0-9]*+$"
+_WORD = r"(?<![\p{L}0-9][@._%+-]?)\p{L}[\p{L}0-9._-]*+[^\p{L}0-9]*+"
 #: Matches whose positions are added up in one run.
 _RUN = 256
 _SPANS = "array<struct<start: int, end: int, value: string, before: string>>"
@@ -30,7 +30,7 @@ _KNOWN = "array<struct<start: int, place: int, end: int, kind: string, hash: big
 
 
 def _spans(regex: str, text: Column) -> Column:
-    """All matches as (start, end, value, before): code point positions, and up to 40 characters before the match.
+    """All matches as (start, end, value, before): code point positions, and the text between the last match and this one.
 
     Positions add up the lengths of the matches and of the text between them, first
     within runs of matches and then over the runs, so that the work stays in
@@ -44,7 +44,7 @@ def _spans(regex: str, text: Column) -> Column:
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.char_length(pair["before"])
         end = start + F.char_length(pair["value"])
-        before = F.right(F.concat(pair["last"], pair["before"]), F.lit(40))
+        before = F.concat(pair["last"], pair["before"])
         found = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), before.alias("before"))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(found)).alias("found"))
 
@@ -66,7 +66,11 @@ def _spans(regex: str, text: Column) -> Column:
 
 
 def _context(span: Column) -> Column:
-    return F.regexp_replace(F.lower(F.regexp_extract(span["before"], _CONTEXT, 0)), r"\s+", " ")
+    return _plain_space(F.regexp_extract(span["before"], f"{_WORD}$", 0))
+
+
+def _plain_space(text: Column) -> Column:
+    return F.regexp_replace(F.lower(text), r"\s\s+|[^\S ]", " ")
 
 
 def _digits(value: Column) -> Column:
@@ -119,12 +123,24 @@ def _known(text: Column) -> Column:
     return F.array_sort(F.concat(*(_known_form(kind, place, text) for place, kind in enumerate(FORMS))))
 
 
-def _contexts(found: DataFrame, rounds: int, least_seeds: int, confidence: float) -> DataFrame:
+def _other_uses(docs: DataFrame, links: DataFrame, least: int) -> DataFrame:
+    """How often each context comes before a word that is no possible identifier: context, plain."""
+    met = links.groupBy("context").agg(F.sum("n").alias("met"), F.count("*").alias("values"))
+    met = materialize(met.where(F.col("values") >= least))
+    words = docs.select(F.explode(F.regexp_extract_all(_plain_space(F.col("text")), F.lit(_WORD), F.lit(0))).alias("context"))
+    used = words.join(met, "context", "left_semi").groupBy("context").agg(F.count("*").alias("used"))
+    plain = F.greatest(F.coalesce("used", F.lit(0)) - F.col("met"), F.lit(0))
+    return met.join(used, "context", "left").select("context", plain.alias("plain"))
+
+
+def _contexts(docs: DataFrame, found: DataFrame, least_seeds: int, confidence: float) -> DataFrame:
     """Contexts that mostly precede identifiers, from the graph of contexts and the values they precede.
 
-    Values of known form score 1. A context scores the mean of its distinct values,
-    with one more value of score 0 for caution. Another value scores the mean of its
-    contexts, so that a number like 7, which follows many words, says little about any of them.
+    Values of known form score 1. A context is judged once `least_seeds` of its distinct values
+    score `confidence` or more. Its score is the sum of its values' scores, divided by the number of
+    those values and of all other words it precedes, with one more for caution. Another value scores
+    the mean of the contexts judged so far, so a number like 7, which follows many words, says little.
+    Values found this way support further contexts, until a round judges and accepts no new one.
     """
 
     def marked(spans: str, known: bool) -> Column:
@@ -132,30 +148,38 @@ def _contexts(found: DataFrame, rounds: int, least_seeds: int, confidence: float
 
     links = found.select(F.explode(F.concat(marked("known", True), marked("candidates", False))).alias("c"))
     links = links.select("c.context", "c.hash", "c.known").where("context != ''")
-    links = materialize(links.groupBy("context", "hash").agg(F.max("known").alias("known")))
+    links = materialize(links.groupBy("context", "hash").agg(F.max("known").alias("known"), F.count("*").alias("n")))
+    plain = materialize(_other_uses(docs, links, least_seeds))
+    links = materialize(links.join(plain, "context"))
     values = links.groupBy("hash").agg(F.max(F.col("known").cast("double")).alias("score"))
-    for _ in range(rounds):
-        scored = links.join(values, "hash").groupBy("context").agg(
-            (F.sum("score") / (F.count("*") + 1)).alias("score"), F.sum(F.col("known").cast("int")).alias("seeds")
-        )
-        scored = materialize(scored.where(F.col("seeds") >= least_seeds))
+    accepted, before = links.select("context").limit(0), 0
+    while True:
+        score = F.sum("score") / (F.count("*") + F.max("plain") + 1)
+        support = F.count(F.when(F.col("score") >= confidence, 1))
+        scored = links.join(values, "hash").groupBy("context").agg(score.alias("score"), support.alias("support"))
+        scored = materialize(scored.where(F.col("support") >= least_seeds))
+        # A context stays accepted, and each round but the last adds to the sum below, so the rounds end.
+        good = scored.where(F.col("score") >= confidence).select("context")
+        accepted = materialize(accepted.union(good).distinct())
+        now = accepted.count() + scored.count()
+        if now <= before:
+            return accepted
+        before = now
         values = links.join(scored.select("context", "score"), "context", "left").groupBy("hash").agg(
-            F.when(F.max("known"), 1.0).otherwise(F.avg(F.coalesce("score", F.lit(0.0)))).alias("score")
+            F.when(F.max("known"), 1.0).otherwise(F.coalesce(F.avg("score"), F.lit(0.0))).alias("score")
         )
-    return scored.where(F.col("score") >= confidence).select("context")
 
 
-def find_identifiers(
-    docs: DataFrame, rounds: int = 3, least_seeds: int = 5, confidence: float = 0.8
-) -> DataFrame:
+def find_identifiers(docs: DataFrame, least_seeds: int = 5, confidence: float = 0.8) -> DataFrame:
     """Find identifiers in every text: doc_id and spans, an array of (start, place, end, kind).
 
     Emails, IP addresses, payment cards and phone numbers are found by their form.
     They seed the search for others: the word before any known identifier is a
-    context. Contexts are scored by how many of the words with a digit, an @ or an inner
-    underscore that follow them are identifiers, and such a word after a context of high
-    score is an identifier of kind `other`. A context needs `least_seeds` distinct known identifiers. Positions count code points, ends are
-    exclusive. Null and empty texts have no identifiers. `docs` needs doc_id and text.
+    context. A context is accepted if most of what follows it are identifiers; other words,
+    such as those after an article, count against it. A word with a digit, an @ or an inner
+    underscore after an accepted context is an identifier of kind `other`, and helps to accept
+    further contexts. A context needs `least_seeds` distinct identifiers. Positions count code
+    points, ends are exclusive. Null and empty texts have no identifiers. `docs` needs doc_id and text.
     """
     text = F.col("text")
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text").withColumn(
@@ -177,7 +201,7 @@ def find_identifiers(
     found = materialize(
         rows.withColumn("candidates", F.filter(near, new)).select("doc_id", "key", "known", "candidates")
     )
-    contexts = _contexts(found, rounds, least_seeds, confidence)
+    contexts = _contexts(docs, found, least_seeds, confidence)
     others = found.select("key", F.explode("candidates").alias("c")).select("key", "c.start", "c.end", "c.context")
     span = F.struct("start", F.lit(len(FORMS)).alias("place"), "end", F.lit("other").alias("kind"))
     # Repeated rows share a key, and each of them gets the same spans.
