@@ -22,6 +22,8 @@ _CANDIDATE = (
 )
 #: The last word before an identifier, with the signs between them. The end of an address is no word.
 _WORD = r"(?<![\p{L}0-9][@._%+-]?)\p{L}[\p{L}0-9._-]*+[^\p{L}0-9]*+"
+#: Contexts up to which their table is broadcast; beyond, all words are counted before they are joined.
+BROADCAST_CONTEXTS = 500_000
 #: Matches whose positions are added up in one run.
 _RUN = 256
 _SPANS = "array<struct<start: int, end: int, value: string, before: string>>"
@@ -128,7 +130,9 @@ def _other_uses(docs: DataFrame, links: DataFrame, least: int) -> DataFrame:
     met = links.groupBy("context").agg(F.sum("n").alias("met"), F.count("*").alias("values"))
     met = materialize(met.where(F.col("values") >= least))
     words = docs.select(F.explode(F.regexp_extract_all(_plain_space(F.col("text")), F.lit(_WORD), F.lit(0))).alias("context"))
-    used = words.join(met, "context", "left_semi").groupBy("context").agg(F.count("*").alias("used"))
+    if met.count() <= BROADCAST_CONTEXTS:
+        words = words.join(F.broadcast(met), "context", "left_semi")
+    used = words.groupBy("context").agg(F.count("*").alias("used"))
     plain = F.greatest(F.coalesce("used", F.lit(0)) - F.col("met"), F.lit(0))
     return met.join(used, "context", "left").select("context", plain.alias("plain"))
 
