@@ -1,14 +1,12 @@
 """Streaming upserts of the adjacency table and of the canonical matrices.
 
-* adjacency: every valid graph line is appended to a line log; the vertices a
-  micro-batch touches are rebuilt from all their logged lines in line order
-  (file_name, then line_no), whatever order the lines arrived in, and written
-  as a new version of those vertices;
-* matrices: a streaming aggregation keeps, per (matrix, i, j), the sum and
-  number of valid entries in its state; every micro-batch writes the cells it
-  changed.
-
-Both read the latest version of a key at query time.
+* adjacency: the query's state keeps the valid lines of every vertex. A vertex
+  that a micro-batch touches is written anew with its neighbours in line order
+  (file_name, then line_no), whatever order the lines arrived in;
+* matrices: the state keeps, per (matrix, i, j), the sum and number of valid
+  entries; every micro-batch writes the cells it changed.
+
+No batch reads what earlier batches wrote. Invalid lines go to a table of their own.
 """
 
 from __future__ import annotations
@@ -18,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from graphloom.sources.lines import parse_graph_lines, parse_matrix_lines
-from graphloom.streaming.batches import read_batches, write_batch
+from graphloom.streaming.batches import ChangeTable
 
 GRAPH_LINES_SCHEMA = "line_id long, file_name string, line_no long, line string"
 MATRIX_LINES_SCHEMA = "line_id long, file_name string, line_no long, line string"
-LINE_LOG_SCHEMA = "line_id long, vertex_id long, adjacent array<bigint>, src_file string, line_no long"
+QUARANTINE_SCHEMA = "line_id long, file_name string, line_no long, reason string"
 
 
 def line_stream(spark: SparkSession, landing_dir: str, schema: str, files_per_batch: int = 1) -> DataFrame:
@@ -36,59 +34,73 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def start_adjacency_upsert(stream: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Maintain one row per vertex from arriving raw graph lines."""
-    spark = stream.sparkSession
-    root = table_dir.rstrip("/")
+def _quarantine(table_dir: str) -> ChangeTable:
+    return ChangeTable(f"{table_dir.rstrip('/')}/quarantine", QUARANTINE_SCHEMA, lambda rows: rows)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        valid, bad = parse_graph_lines(batch)
-        valid = valid.persist()
-        write_batch(bad, f"{root}/quarantine", batch_id)
-        write_batch(valid, f"{root}/lines", batch_id)
-        logged = read_batches(spark, f"{root}/lines", LINE_LOG_SCHEMA, before=batch_id).drop("batch")
-        touched = valid.select("vertex_id").distinct()
-        lines = logged.join(touched, "vertex_id", "left_semi").unionByName(valid)
-        rebuilt = (
-            lines.dropDuplicates(["line_id"])
-            .groupBy("vertex_id")
-            .agg(F.sort_array(F.collect_list(F.struct("src_file", "line_no", "line_id", "adjacent"))).alias("ls"))
-            .select("vertex_id", F.flatten(F.transform("ls", lambda x: x["adjacent"])).alias("adjacent"))
-        )
-        write_batch(rebuilt, f"{root}/vertices", batch_id)
-        valid.unpersist()
 
-    return _start(stream.writeStream.foreachBatch(process), checkpoint, available_now)
+def _start_quarantine(bad: DataFrame, table_dir: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    return _start(bad.writeStream.foreachBatch(_quarantine(table_dir).write), f"{checkpoint.rstrip('/')}-quarantine", available_now)
 
 
-def read_adjacency_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current row of every vertex: the version from its latest batch."""
-    rows = read_batches(spark, f"{table_dir.rstrip('/')}/vertices", "vertex_id long, adjacent array<bigint>")
-    return rows.groupBy("vertex_id").agg(F.max_by("adjacent", "batch").alias("adjacent"))
+def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The invalid lines with their reason."""
+    return _quarantine(table_dir).read(spark)
 
 
-def start_matrix_accumulate(stream: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Maintain canonical cells of M and N from arriving matrix lines."""
-    root = table_dir.rstrip("/")
-    entries, bad = parse_matrix_lines(stream)
-    cells = entries.groupBy("matrix", "i", "j").agg(F.sum("v").alias("v"), F.count(F.lit(1)).alias("n_entries"))
+def _vertices(table_dir: str) -> ChangeTable:
+    # A vertex only gains lines, so its latest row has the most.
+    return ChangeTable(
+        f"{table_dir.rstrip('/')}/vertices",
+        "vertex_id long, adjacent array<bigint>, n_lines long",
+        lambda rows: rows.groupBy("vertex_id").agg(
+            F.max_by("adjacent", "n_lines").alias("adjacent"), F.max("n_lines").alias("n_lines")
+        ),
+    )
+
+
+def start_adjacency_upsert(
+    stream: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Maintain one row per vertex from arriving raw graph lines. The second query sets invalid lines apart."""
+    valid, bad = parse_graph_lines(stream)
+    line = F.struct("src_file", "line_no", "line_id", "adjacent")
+    vertices = valid.groupBy("vertex_id").agg(F.sort_array(F.collect_list(line)).alias("lines")).select(
+        "vertex_id",
+        F.flatten("lines.adjacent").alias("adjacent"),
+        F.size("lines").cast("long").alias("n_lines"),
+    )
+    main = _start(
+        vertices.writeStream.outputMode("update").foreachBatch(_vertices(table_dir).write), checkpoint, available_now
+    )
+    return main, _start_quarantine(bad, table_dir, checkpoint, available_now)
+
 
-    def process(updated: DataFrame, batch_id: int) -> None:
-        write_batch(updated, f"{root}/cells", batch_id)
+def read_adjacency_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current row of every vertex."""
+    return _vertices(table_dir).read(spark).drop("n_lines")
+
+
+def _cells(table_dir: str) -> ChangeTable:
+    # The entry count only grows, so the latest row of a cell has the largest.
+    return ChangeTable(
+        f"{table_dir.rstrip('/')}/cells",
+        "matrix string, i long, j long, v double, n_entries long",
+        lambda rows: rows.groupBy("matrix", "i", "j").agg(
+            F.max_by("v", "n_entries").alias("v"), F.max("n_entries").alias("n_entries")
+        ),
+    )
 
-    def quarantine(rows: DataFrame, batch_id: int) -> None:
-        write_batch(rows, f"{root}/quarantine", batch_id)
 
-    main = _start(cells.writeStream.outputMode("update").foreachBatch(process), checkpoint, available_now)
-    side = _start(bad.writeStream.foreachBatch(quarantine), f"{checkpoint.rstrip('/')}-quarantine", available_now)
-    return main, side
+def start_matrix_accumulate(
+    stream: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Maintain canonical cells of M and N from arriving matrix lines. The second query sets invalid lines apart."""
+    entries, bad = parse_matrix_lines(stream)
+    cells = entries.groupBy("matrix", "i", "j").agg(F.sum("v").alias("v"), F.count(F.lit(1)).alias("n_entries"))
+    main = _start(cells.writeStream.outputMode("update").foreachBatch(_cells(table_dir).write), checkpoint, available_now)
+    return main, _start_quarantine(bad, table_dir, checkpoint, available_now)
 
 
 def read_matrix_cells_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current canonical cells (the entry count only grows, so the latest version has the largest)."""
-    rows = read_batches(
-        spark, f"{table_dir.rstrip('/')}/cells", "matrix string, i long, j long, v double, n_entries long"
-    )
-    return rows.groupBy("matrix", "i", "j").agg(
-        F.max_by("v", "n_entries").alias("v"), F.max("n_entries").alias("n_entries")
-    )
+    """Current canonical cells."""
+    return _cells(table_dir).read(spark)

@@ -1,7 +1,10 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from graphloom.streaming import follows as streams
 from graphloom.streaming import tables as table_streams
+from graphloom.streaming.batches import ChangeTable
 from helpers import assert_same_rows
 
 T0 = dt.datetime(2025, 3, 1, 10, 0, 0)
@@ -66,9 +69,12 @@ def test_adjacency_and_matrix_upserts(spark, scratch):
     spark.createDataFrame([(3, "g-0.txt", 2, "7,3,"), (4, "g-1.txt", 1, "8")], schema).write.parquet(f"{landing}/p2")
     table, ckpt = str(scratch / "adj"), str(scratch / "adj-ckpt")
     stream = table_streams.line_stream(spark, f"{landing}/*", schema)
-    table_streams.start_adjacency_upsert(stream, table, ckpt).awaitTermination()
+    for q in table_streams.start_adjacency_upsert(stream, table, ckpt):
+        q.awaitTermination()
     got = {r.vertex_id: list(r.adjacent) for r in table_streams.read_adjacency_table(spark, table).collect()}
     assert got == {7: [3, 9], 8: []}
+    bad = [(r.line_id, r.reason) for r in table_streams.read_quarantine(spark, table).collect()]
+    assert bad == [(2, "bad_token")]
 
     landing = str(scratch / "matrix")
     spark.createDataFrame([(1, "in/M-0.txt", 1, "0,0,2"), (2, "in/M-0.txt", 2, "0,0,-2"), (3, "in/N-0.txt", 1, "1,1,NaN")],
@@ -83,3 +89,20 @@ def test_adjacency_and_matrix_upserts(spark, scratch):
     v, n = rows[("N", 1, 1)]
     assert v != v and n == 1
     assert_same_rows(spark.createDataFrame([(len(rows),)], "n long"), spark.createDataFrame([(2,)], "n long"))
+
+
+def test_merged_changes_keep_reads_short(spark, scratch):
+    def summed(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    table = ChangeTable(str(scratch / "sums"), "k long, n long", summed, span=3)
+    assert table.read(spark).collect() == []
+    for batch in range(8):
+        changes = spark.createDataFrame([(1, 1), (batch, 10)], table.schema)
+        table.write(changes, batch)
+        # A replay after a restart writes the batch again; it counts once.
+        table.write(changes, batch)
+        assert len(table.paths(spark)) <= 3
+        expected = {k: 10 for k in range(batch + 1)}
+        expected[1] = expected.get(1, 0) + batch + 1
+        assert {r.k: r.n for r in table.read(spark).collect()} == expected
