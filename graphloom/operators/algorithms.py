@@ -327,20 +327,55 @@ def label_propagation(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------- triangles
 
 
-def triangle_count(edges: DataFrame) -> int:
-    """Number of triangles of the undirected simple graph on ``edges``.
+def _oriented(edges: DataFrame) -> DataFrame:
+    """Every undirected edge once, from its lower (degree, id) end ``a`` to the higher one ``b``.
 
-    Edges are oriented from the lower to the higher (degree, id) end, which
-    bounds every node's out-degree by about sqrt(2m); each triangle is then
-    found exactly once as a two-edge path closed by a third oriented edge.
+    This bounds every node's out-degree by about sqrt(2m).
     """
     sym = materialize(symmetric(edges))
     degree = sym.groupBy("u").agg(F.count(F.lit(1)).alias("d"))
     ranked = sym.join(degree, "u").join(degree.select(F.col("u").alias("v"), F.col("d").alias("dv")), "v")
-    oriented = materialize(
+    return materialize(
         ranked.where(F.struct("d", "u") < F.struct("dv", "v")).select(F.col("u").alias("a"), F.col("v").alias("b"))
     )
+
+
+def triangle_count(edges: DataFrame) -> int:
+    """Number of triangles of the undirected simple graph on ``edges``.
+
+    Each triangle is found exactly once, as a two-edge path of oriented edges
+    closed by a third one.
+    """
+    oriented = _oriented(edges)
     first = oriented
     second = oriented.select(F.col("a").alias("b"), F.col("b").alias("c"))
     close = oriented.select(F.col("a").alias("a"), F.col("b").alias("c"))
     return first.join(second, "b").join(close, ["a", "c"], "left_semi").count()
+
+
+def triangle_estimate(edges: DataFrame, sample: int = 1_000_000, closed: int = 10_000) -> int:
+    """Estimated number of triangles, from a sample of wedges.
+
+    A wedge is a pair of edges that leave the same node of the oriented graph; every triangle
+    closes exactly one. Every ``step``-th wedge is drawn, about ``sample`` at first. If fewer than
+    ``closed`` of them are closed, more are drawn. So the relative standard error is
+    about ``1 / sqrt(closed)``, and a graph with few triangles or wedges is counted in full.
+    """
+    oriented = _oriented(edges)
+    # A node's wedges are numbered through: those of its edge at place p start at p (p - 1) / 2.
+    place = F.row_number().over(Window.partitionBy("a").orderBy(F.xxhash64("b"), "b")) - 1
+    numbered = materialize(oriented.select("a", "b", place.cast("long").alias("place")))
+    other = numbered.withColumnRenamed("b", "c")
+    sides = oriented.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+    wedges = numbered.agg(F.sum(F.col("place").cast("double"))).first()[0] or 0
+    step = max(1, int(wedges // sample))
+    while True:
+        before = F.expr("place * (place - 1) div 2") + F.pmod(F.xxhash64("a"), F.lit(step))
+        first = F.pmod(-before, F.lit(step))
+        places = F.when(first < F.col("place"), F.sequence(first, F.col("place") - 1, F.lit(step).cast("long")))
+        drawn = numbered.select("a", "b", F.explode(places).alias("place")).join(other, ["a", "place"])
+        ends = drawn.select(F.least("b", "c").alias("low"), F.greatest("b", "c").alias("high"))
+        found = ends.join(sides, ["low", "high"], "left_semi").count()
+        if found >= closed or step == 1:
+            return found * step
+        step = max(1, min(step // 2, max(step // 100, step * found // (2 * closed))))

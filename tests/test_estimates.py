@@ -1,9 +1,11 @@
 from collections import Counter
 
-from graphloom.operators import sketches
+from pyspark.sql import functions as F
+
+from graphloom.operators import algorithms, sketches
 from graphloom.operators.follows import follow_arcs
 from graphloom.plans import estimates, follow_graph, follows
-from graphloom.sources.tables import read_table
+from graphloom.sources.tables import materialize, read_table
 
 
 def test_quantiles_within_rank_bound(spark, sf_dir):
@@ -55,6 +57,17 @@ def test_triangles_and_two_hop_estimates(spark, sf_dir):
         assert abs(got[f] - e) <= max(2, 0.05 * e)
 
 
+def test_sampled_wedges_estimate_triangles(spark):
+    # A made-up graph of 300 nodes with a hub, where about one in five pairs is linked.
+    pairs = spark.range(300).select(F.col("id").alias("src")).join(spark.range(300).select(F.col("id").alias("dst")))
+    edges = materialize(pairs.where("src < dst and (src = 0 or pmod(xxhash64(src, dst), 5) = 0)"))
+    exact = algorithms.triangle_count(edges)
+    assert algorithms.triangle_estimate(edges) == exact
+    sampled = algorithms.triangle_estimate(edges, sample=1000, closed=2500)
+    assert sampled != exact and abs(sampled - exact) <= 0.06 * exact
+    assert algorithms.triangle_estimate(edges.limit(0)) == 0
+
+
 def test_sampled_product_keeps_its_error(spark, small_dir):
     from graphloom.operators.matrix import multiply, stored_entries
 
