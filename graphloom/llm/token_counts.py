@@ -58,9 +58,15 @@ class TokenCounter(dict):
         for piece, score in vocabulary.pieces.items():
             self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
-        # A text can be cut where no piece reaches across.
-        whole = any("\n" in piece or SPACE in piece.lstrip(SPACE) for piece in vocabulary.pieces)
-        self.words = re.compile(r"(?s).+" if whole else f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n").findall
+        # A text can be cut where no piece and no run of unknown characters reaches across.
+        pieces, known = vocabulary.pieces, self.byte_fallback
+        if any(SPACE in piece.lstrip(SPACE) for piece in pieces) or not (known or SPACE in self.single):
+            word = "(?s:.+)"
+        elif known and not any("\n" in piece for piece in pieces):
+            word = f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n"
+        else:
+            word = f"{SPACE}*[^{SPACE}]+|{SPACE}+"
+        self.words = re.compile(word).findall
 
     def count(self, text: str) -> int:
         """Tokens of a whole text. White space is marked as the tokenizer does, with one more space in front."""

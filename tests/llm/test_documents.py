@@ -302,11 +302,14 @@ def test_token_counts_match_the_tokenizer(docs, texts):
 
     rng = random.Random(4)
     pieces = {"a": -1.0, "b": -1.0, "ab": -2.0, "aba": -3.0, "ba": -2.0, "bab": -3.0, SPACE: -1.0}
-    exact = Tokenizer(models.Unigram([("<unk>", 0.0), *pieces.items()], 0, False))
     counter = TokenCounter(Vocabulary(pieces, False))
-    for _ in range(500):
-        text = "".join(rng.choice("abcx ") for _ in range(rng.randint(1, 14)))
-        assert counter.count(text) == len(exact.encode(SPACE + text.replace(" ", SPACE), add_special_tokens=False).ids)
+    # The second vocabulary has a piece with a line break, the third none for the space.
+    for known in (pieces, pieces | {"a\n": -1.5}, {piece: -1.0 for piece in ("a", "b", "ab")}):
+        exact = Tokenizer(models.Unigram([("<unk>", 0.0), *known.items()], 0, False))
+        tried = TokenCounter(Vocabulary(known, False))
+        for _ in range(1000):
+            text = "".join(rng.choice("abcx \n") for _ in range(rng.randint(1, 14)))
+            assert tried.count(text) == len(exact.encode(SPACE + text.replace(" ", SPACE), add_special_tokens=False).ids)
     got = {r.doc_id: r.n_tokens for r in with_token_counts(docs, Vocabulary(pieces, False)).collect()}
     assert got == {i: counter.count(t or "") for i, t in enumerate(texts)}
 
