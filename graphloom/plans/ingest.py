@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from graphloom.sources.lines import (
     parse_matrix_lines,
 )
 from graphloom.sources.tables import read_table, scratch_path
-from graphloom.sources.text import fs_path, fail_if_exists, is_complete, path_exists
+from graphloom.sources.text import fail_if_exists
 
 # ------------------------------------------------------------------------- parsing
 
@@ -196,74 +194,3 @@ def adjacency_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = N
     bad.write.parquet(f"{out_dir}/quarantine")
     merged.write.parquet(f"{out_dir}/adjacency")
     return spark.read.parquet(f"{out_dir}/adjacency")
-
-
-# ------------------------------------------------------------ incremental count store
-
-
-def _versions(spark: SparkSession, store: str) -> list[tuple[int, str]]:
-    """Complete versions of a count store, oldest first: ``(number, path)``."""
-    if not path_exists(spark, store):
-        return []
-    fs, p = fs_path(spark, store)
-    out = []
-    for s in fs.listStatus(p):
-        name = s.getPath().getName()
-        number = name[1:].split("-", 1)[0]
-        if s.isDirectory() and name.startswith("v") and number.isdigit():
-            path = f"{store.rstrip('/')}/{name}"
-            if is_complete(spark, f"{path}/counts") and is_complete(spark, f"{path}/applied"):
-                out.append((int(number), path))
-    return sorted(out)
-
-
-def _new_version(store: str, number: int) -> str:
-    # Each attempt writes a fresh folder, so an interrupted write is ignored
-    # rather than deleted.
-    return f"{store.rstrip('/')}/v{number:06d}-{uuid.uuid4().hex}"
-
-
-def save_count_store(counts: DataFrame, store: str) -> None:
-    """Start a count store from ``follower_id, n_following`` with no applied lines."""
-    spark = counts.sparkSession
-    fail_if_exists(spark, store)
-    target = _new_version(store, 0)
-    counts.select("follower_id", F.col("n_following").cast("long")).write.parquet(f"{target}/counts")
-    spark.createDataFrame([], "file_name string, line_no long").write.parquet(f"{target}/applied")
-
-
-def _current(spark: SparkSession, store: str) -> tuple[int, str]:
-    versions = _versions(spark, store)
-    if not versions:
-        raise FileNotFoundError(f"no complete version in count store {store}")
-    return versions[-1]
-
-
-def read_count_store(spark: SparkSession, store: str) -> DataFrame:
-    """The current counts of a count store (its last complete version)."""
-    return spark.read.parquet(f"{_current(spark, store)[1]}/counts")
-
-
-def apply_follow_lines(store: str, lines: DataFrame) -> DataFrame:
-    """Add the follows of newly landed lines to a count store.
-
-    Copies of a file line and lines already applied are skipped, so applying the
-    same lines twice changes nothing. The new counts are written as the next
-    version; a version whose write did not finish is ignored by readers.
-    """
-    spark = lines.sparkSession
-    number, current = _current(spark, store)
-    applied = spark.read.parquet(f"{current}/applied")
-    fresh = first_deliveries(lines).join(applied, ["file_name", "line_no"], "left_anti")
-    follows, _ = parse_follow_lines(fresh)
-    delta = follows.groupBy("follower_id").agg(F.count(F.lit(1)).alias("d"))
-    counts = spark.read.parquet(f"{current}/counts")
-    updated = counts.join(delta, "follower_id", "full").select(
-        "follower_id", (F.coalesce("n_following", F.lit(0)) + F.coalesce("d", F.lit(0))).alias("n_following")
-    )
-    # Applied lines are recorded whether or not they were valid: a line is read once.
-    done = applied.unionByName(fresh.select("file_name", "line_no"))
-    target = _new_version(store, number + 1)
-    updated.write.parquet(f"{target}/counts")
-    done.write.parquet(f"{target}/applied")
-    return spark.read.parquet(f"{target}/counts")

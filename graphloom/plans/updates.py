@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.operators import matrix
 from graphloom.operators.partition import assign_vertices, first_positions, first_seeds, improved_assignment
+from graphloom.sources.keyed import KeyedTables
+from graphloom.sources.lines import first_deliveries, parse_follow_lines
 from graphloom.sources.tables import materialize
 from graphloom.sources.versions import VersionedTables
 
@@ -98,3 +100,77 @@ def update_partition(store: VersionedTables, adj: DataFrame, k: int = 10, max_de
         }
     )
     return store.last("assignment")
+
+
+# ------------------------------------------------------------------- follower lines
+
+_APPLIED = {"applied": ("file_name", "file_name string, line_no long")}
+_COUNTS = {"counts": ("follower_id", "follower_id string, n_following long")}
+_LINKS = {
+    "links": (
+        "user_id",
+        "user_id string, follower_id string, n_follows long, first_event_at timestamp_ntz, last_event_at timestamp_ntz",
+    ),
+    "quarantine": ("file_name", "line_id long, file_name string, line_no long, reason string"),
+}
+
+
+def _new_lines(store: KeyedTables, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that the store has not seen, each once, and the lines seen in the parts they belong to."""
+    applied = store.read("applied", lines)
+    fresh = materialize(first_deliveries(lines).join(applied, ["file_name", "line_no"], "left_anti"))
+    seen = store.read("applied", fresh).unionByName(fresh.select("file_name", "line_no"))
+    return fresh, seen
+
+
+def save_counts(counts: DataFrame, path: str) -> KeyedTables:
+    """Save follows per follower (``follower_id, n_following``), to be updated as lines land."""
+    store = KeyedTables(counts.sparkSession, path, _COUNTS | _APPLIED).create()
+    store.replace({"counts": counts.select("follower_id", F.col("n_following").cast("long"))})
+    return store
+
+
+def update_counts(store: KeyedTables, lines: DataFrame) -> DataFrame:
+    """Add the follows of newly landed lines to saved counts and return all counts.
+
+    Copies of a file line and lines that the store has seen are skipped, malformed or not.
+    """
+    fresh, seen = _new_lines(store, lines)
+    if not fresh.isEmpty():
+        follows, _ = parse_follow_lines(fresh)
+        added = follows.groupBy("follower_id").agg(F.count(F.lit(1)).alias("n_following"))
+        counts = store.read("counts", added).unionByName(added)
+        store.replace(
+            {"counts": counts.groupBy("follower_id").agg(F.sum("n_following").alias("n_following")), "applied": seen}
+        )
+    return store.read("counts")
+
+
+def link_store(spark: SparkSession, path: str) -> KeyedTables:
+    """An empty store of follow links, for `fold_follow_lines`."""
+    return KeyedTables(spark, path, _LINKS | _APPLIED).create()
+
+
+def fold_follow_lines(store: KeyedTables, lines: DataFrame) -> DataFrame:
+    """Fold newly landed lines into one row per follow link and return all links.
+
+    A link has its number of follows and its first and last event time. Copies of a file line and
+    lines that the store has seen are skipped; malformed lines go to the table ``quarantine``. To
+    read the links of a few accounts only, use ``store.read("links", accounts)``.
+    """
+    fresh, seen = _new_lines(store, lines)
+    if not fresh.isEmpty():
+        follows, bad = parse_follow_lines(fresh, keep=["event_at"])
+        added = follows.select(
+            "user_id", "follower_id", F.lit(1).cast("long").alias("n_follows"),
+            F.col("event_at").alias("first_event_at"), F.col("event_at").alias("last_event_at"),
+        )
+        links = store.read("links", added).unionByName(added).groupBy("user_id", "follower_id").agg(
+            F.sum("n_follows").alias("n_follows"),
+            F.min("first_event_at").alias("first_event_at"),
+            F.max("last_event_at").alias("last_event_at"),
+        )
+        store.replace(
+            {"links": links, "quarantine": store.read("quarantine", bad).unionByName(bad), "applied": seen}
+        )
+    return store.read("links")

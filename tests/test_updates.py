@@ -1,6 +1,8 @@
 """Saved results that grow file by file against results worked out at once."""
 
+import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,3 +77,47 @@ def test_size_lines_tell_seed_minus_one_from_unreached_vertices(spark, scratch,
     write_counts(size_lines(table), "centroid", "n_vertices", str(scratch / "sizes"))
     parts = sorted((scratch / "sizes").glob("part-*"))
     assert [line for part in parts for line in part.read_text().splitlines()] == want
+
+
+def test_follower_lines_fold_into_links_and_counts(spark, scratch):
+    schema = "line_id long, file_name string, line_no long, line string, event_at timestamp_ntz, landed_at timestamp_ntz"
+    rng = random.Random(5)
+    start = dt.datetime(2025, 1, 1)
+    # Made-up lines: every file lands on a day of its own; some lines are malformed, lack a time or land twice.
+    rows, expected, times = [], Counter(), {}
+    for day in range(5):
+        for number in range(30):
+            user, followers = f"u{rng.randrange(6)}", [f"f{rng.randrange(9)}" for _ in range(rng.randrange(4))]
+            event = None if rng.random() < 0.2 else start + dt.timedelta(hours=rng.randrange(900))
+            line = (f"f{day}", number, f" {user} ,{' '.join(followers)}" if followers else user, event)
+            for copy in range(rng.choice([1, 1, 2])):
+                rows.append((len(rows), *line, start + dt.timedelta(days=day, hours=copy)))
+            for follower in followers:
+                expected[user, follower] += 1
+                times.setdefault((user, follower), []).extend([event] if event else [])
+    lines = spark.createDataFrame(rows, schema).cache()
+    links = updates.link_store(spark, str(scratch / "links"))
+    saved = spark.createDataFrame([("f1", 7), ("old", 2)], "follower_id string, n_following int")
+    counts = updates.save_counts(saved, str(scratch / "counts"))
+    for files in (["f0"], ["f1", "f2"], ["f1", "f2"], ["f0", "f3", "f4"]):
+        landed = lines.where(F.col("file_name").isin(files))
+        folded, counted = updates.fold_follow_lines(links, landed), updates.update_counts(counts, landed)
+    got = {(r.user_id, r.follower_id): (r.n_follows, r.first_event_at, r.last_event_at) for r in folded.collect()}
+    assert got == {
+        link: (n, min(times[link], default=None), max(times[link], default=None)) for link, n in expected.items()
+    }
+    per_follower = Counter({"f1": 7, "old": 2})
+    for (_, follower), n in expected.items():
+        per_follower[follower] += n
+    assert {r.follower_id: r.n_following for r in counted.collect()} == per_follower
+    assert links.read("quarantine").count() == len({row[1:3] for row in rows if "," not in row[3]})
+
+    # One account's links are read, and updated, without the parts of the others.
+    one = spark.createDataFrame([("u1",)], "user_id string")
+    before = set(links.folders("links"))
+    assert len(links.folders("links", one)) == 1 < len(before)
+    assert {link for link in expected if link[0] == "u1"} <= {r[:2] for r in links.read("links", one).collect()}
+    updates.fold_follow_lines(links, spark.createDataFrame([(999, "f9", 1, "u1,f1", None, start)], schema))
+    assert len(before - set(links.folders("links"))) == 1
+    with pytest.raises(FileExistsError):
+        updates.link_store(spark, links.path)
