@@ -1,6 +1,7 @@
-"""Command line for the three text jobs.
+"""Command line for the text jobs.
 
     spark-submit --py-files graphloom.zip -m graphloom following-distribution INPUT OUTPUT
+    spark-submit ... -m graphloom follow-adjacency INPUT OUTPUT
     spark-submit ... -m graphloom matrix-product M_INPUT N_INPUT OUTPUT
     spark-submit ... -m graphloom graph-partition INPUT OUTPUT [--seeds 10] [--rounds 8] [--resume]
 
@@ -25,6 +26,9 @@ def main(argv: list[str] | None = None) -> None:
     fd = sub.add_parser("following-distribution", help="follows per follower, then followers per count")
     fd.add_argument("input")
     fd.add_argument("output")
+    fa = sub.add_parser("follow-adjacency", help="follower lines as a graph for graph-partition")
+    fa.add_argument("input")
+    fa.add_argument("output")
     mp = sub.add_parser("matrix-product", help="sparse product of two coordinate-text matrices")
     mp.add_argument("m_input")
     mp.add_argument("n_input")
@@ -40,6 +44,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"graphloom-{args.job}").getOrCreate()
     if args.job == "following-distribution":
         jobs.run_following_distribution(read_text_lines(spark, args.input), args.output).count()
+    elif args.job == "follow-adjacency":
+        jobs.run_follow_adjacency(read_text_lines(spark, args.input), args.output).count()
     elif args.job == "matrix-product":
         # The operand is named by the argument it came from, not by its file name.
         m = read_text_lines(spark, args.m_input).withColumn("matrix", F.lit("M"))

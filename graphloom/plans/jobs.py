@@ -2,6 +2,8 @@
 
 * following distribution: follower lines -> ``follower<TAB>n`` counts ->
   ``n<TAB>users`` histogram;
+* follow adjacency: follower lines -> ``id,n1,n2,...`` lines, which the graph
+  partition job can read;
 * matrix product: matrix lines -> ``(i,j)<TAB>v`` cells of ``M x N``;
 * graph partition: adjacency lines -> saved vertex state after loading and after
   every search round -> ``centroid<TAB>size`` lines (``-1`` for unreached).
@@ -27,7 +29,7 @@ from graphloom.operators import matrix
 from graphloom.operators.adjacency import empty_ids
 from graphloom.operators.follows import sort_by_key
 from graphloom.operators.partition import first_seeds, init_state
-from graphloom.sources.lines import parse_follow_lines, parse_graph_lines, parse_matrix_lines
+from graphloom.sources.lines import parse_follow_lines, parse_graph_lines, parse_matrix_lines, read_adjacency_file
 from graphloom.sources.tables import read_table, scratch_path
 from graphloom.sources.text import (
     fs_path,
@@ -99,6 +101,35 @@ def following_distribution_job(spark: SparkSession, base_dir: str, out_dir: str
     return run_following_distribution(read_table(spark, base_dir, "follow_lines"), out_dir)
 
 
+# ------------------------------------------------------------------ follow adjacency
+
+
+def run_follow_adjacency(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write the follower graph as one ``account,follower,...`` line per account in ``out_dir/graph``.
+
+    Followers are distinct and ascending, so lines that landed twice change nothing. Follows of which
+    an id is no plain decimal number fitting 64 bits (``007`` and ``+7`` are none) go to ``out_dir/unusable``.
+    """
+    fail_if_exists(lines.sparkSession, out_dir)
+    follows, bad = parse_follow_lines(lines)
+    bad.write.parquet(f"{out_dir}/quarantine")
+    ids = [F.when(F.col(c).rlike(r"^(0|[1-9][0-9]*)\z"), F.col(c).try_cast("long")) for c in ("user_id", "follower_id")]
+    numbered = follows.select("*", ids[0].alias("vertex_id"), ids[1].alias("neighbor"))
+    usable = F.col("vertex_id").isNotNull() & F.col("neighbor").isNotNull()
+    numbered.where(~usable).select(follows.columns).write.parquet(f"{out_dir}/unusable")
+    links = numbered.where(usable).select("vertex_id", "neighbor").distinct()
+    adjacency = links.groupBy("vertex_id").agg(F.sort_array(F.collect_list("neighbor")).alias("adjacent"))
+    line = F.concat_ws(",", F.col("vertex_id").cast("string"), F.col("adjacent").cast("array<string>"))
+    adjacency.select(line.alias("value")).write.text(f"{out_dir}/graph")
+    written, _ = read_adjacency_file(lines.sparkSession, f"{out_dir}/graph")
+    return written.select("vertex_id", "adjacent")
+
+
+def follow_adjacency_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The follower graph of the stored raw follower lines, written as adjacency text."""
+    return run_follow_adjacency(read_table(spark, base_dir, "follow_lines"), out_dir or scratch_path(spark, "adjacency"))
+
+
 # ------------------------------------------------------------------- matrix product
 
 
