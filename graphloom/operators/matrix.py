@@ -225,3 +225,20 @@ def product_top_cells(m: DataFrame, n: DataFrame, k: int = 100) -> DataFrame:
     cells = multiply(m, n)
     ranked = ranked_top(cells, k, [F.abs("v").desc(), F.col("i"), F.col("j")])
     return ranked.select(F.col("rank").cast("int"), "i", "j", "v")
+
+
+def differing_cells(computed: DataFrame, solution: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Cells in which two matrices (``i, j, v``, one row per cell) differ: ``i, j, v_computed, v_solution``.
+
+    A cell differs if only one matrix has it (the other value is NULL), or if the values are more than
+    ``tolerance`` apart. Equal infinities and two NaN are the same; NaN differs from any number.
+    """
+    sides = [m.select("i", "j", F.struct("v").alias(name)) for m, name in ((computed, "a"), (solution, "b"))]
+    a, b = F.col("a.v"), F.col("b.v")
+    apart = ~a.eqNullSafe(b) & (F.abs(a - b) > tolerance)
+    missing = F.col("a").isNull() | F.col("b").isNull()
+    return (
+        sides[0].join(sides[1], ["i", "j"], "full")
+        .where(missing | apart)
+        .select("i", "j", a.alias("v_computed"), b.alias("v_solution"))
+    )

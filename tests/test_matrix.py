@@ -84,3 +84,15 @@ def test_frequent_index_is_spread_over_tasks(spark):
         for name, value in before.items():
             spark.conf.set(name, value)
     assert len(pairs) >= 4 and max(r["count"] for r in pairs) < 0.5 * 4500 * 2500
+
+
+def test_differing_cells(spark):
+    inf, nan = float("inf"), float("nan")
+    ours = [(0, 0, 1.0), (0, 1, 1.0), (0, 2, inf), (0, 3, nan), (0, 4, nan), (0, 5, inf), (1, 0, 2.0)]
+    given = [(0, 0, 1.005), (0, 1, 1.5), (0, 2, inf), (0, 3, nan), (0, 4, 1.0), (0, 5, -inf), (2, 0, 0.0)]
+    a, b = (spark.createDataFrame(rows, "i long, j long, v double") for rows in (ours, given))
+    found = matrix.differing_cells(a, b).orderBy("i", "j").collect()
+    assert [(r.i, r.j) for r in found] == [(0, 1), (0, 4), (0, 5), (1, 0), (2, 0)]
+    assert (found[3].v_computed, found[3].v_solution) == (2.0, None)
+    assert (found[4].v_computed, found[4].v_solution) == (None, 0.0)
+    assert matrix.differing_cells(a, a).count() == 0
