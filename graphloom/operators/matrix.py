@@ -155,7 +155,8 @@ def top_singular_value(entries: DataFrame, tol: float = 1e-7) -> float:
 
     Every vector lives in a DataFrame keyed by column index and every product is
     a join plus a grouped sum, so no vector or matrix passes through the driver;
-    only the scalar Lanczos coefficients do. Each step is checkpointed.
+    only the scalar Lanczos coefficients do. Each step is checkpointed. A matrix
+    with a NaN or infinite cell has no such value: NaN.
     """
     cells = materialize(canonical(entries).select("i", "j", "v"))
     cols = cells.select("j").distinct()
@@ -177,6 +178,8 @@ def top_singular_value(entries: DataFrame, tol: float = 1e-7) -> float:
             "j", "q", (F.col("w") - F.lit(alpha) * F.col("q") - F.lit(beta_prev) * F.col("p")).alias("r")
         )
         beta = math.sqrt(resid.agg(F.sum(F.col("r") * F.col("r"))).first()[0] or 0.0)
+        if not math.isfinite(alpha + beta):
+            return math.nan
         alphas.append(alpha)
         betas.append(beta)
         theta, weight = _largest_ritz(alphas, betas)

@@ -96,3 +96,10 @@ def test_differing_cells(spark):
     assert (found[3].v_computed, found[3].v_solution) == (2.0, None)
     assert (found[4].v_computed, found[4].v_solution) == (None, 0.0)
     assert matrix.differing_cells(a, a).count() == 0
+
+
+@pytest.mark.parametrize("odd", [float("nan"), float("inf")])
+def test_no_singular_value_with_odd_cells(spark, odd):
+    rows = [(1, 0, 0, 2.0, "f", 1), (2, 1, 0, odd, "f", 2), (3, 1, 1, -1.0, "f", 3)]
+    entries = spark.createDataFrame(rows, "entry_id long, i long, j long, v double, src_file string, line_no long")
+    assert np.isnan(matrix.top_singular_value(entries))
