@@ -1,8 +1,9 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from graphloom.operators import algorithms, partition
+from graphloom.operators import algorithms, joins, partition
 from graphloom.operators.joins import SavedEdges
 
 # One source holds half of all edges.
@@ -43,3 +44,23 @@ def test_pagerank_with_a_frequent_source(spark):
     rank = {r.id: r["rank"] for r in algorithms.pagerank(edges.select(F.col("src").alias("id")), edges).collect()}
     hub = (0.15 / 101 + 0.85) / 1.85
     assert abs(rank[0] - hub) < 1e-4 and abs(rank[50] - (1 - hub) / 100) < 1e-6
+
+
+@pytest.mark.parametrize("common", [0, 60])
+def test_row_join_keeps_the_results_of_a_row_in_one_task(spark, monkeypatch, common):
+    monkeypatch.setattr(joins, "COMMON_ROWS", common)
+    monkeypatch.setattr(joins, "JOINED_ROWS", 500)
+    monkeypatch.setattr(joins, "LIST_ROWS", 20)
+    # Key 0 is frequent on both sides, one row in 50 has no key, and some rows occur twice.
+    key = F.expr("CASE WHEN id % 50 = 1 THEN NULL WHEN id % 4 = 0 THEN 0 ELSE id % 37 END").alias("k")
+    left = spark.range(400).select((F.col("id") % 30).alias("f"), key)
+    right = spark.range(300).select(key, (F.col("id") % 90).alias("c"))
+    joined = joins.row_join(left, right, "k", "f")
+    wanted = left.join(right, "k")
+    assert sorted(joined.select("k", "f", "c").collect()) == sorted(wanted.select("k", "f", "c").collect())
+    assert joined.select("f", F.spark_partition_id()).distinct().count() == 30
+    # Summing the results moves none of them.
+    before, after = (df._jdf.queryExecution().executedPlan().toString().count("Exchange hash") for df in (
+        joined, joined.groupBy(joins.PART, "f", "c").count()
+    ))
+    assert before == after
