@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -5,6 +6,7 @@ from pyspark.sql import functions as F
 
 from graphloom.operators import algorithms, joins, partition
 from graphloom.operators.joins import SavedEdges
+from graphloom.plans import estimates, follow_graph, matrices
 
 # One source holds half of all edges.
 HUB = [(0, d) for d in range(1, 2001)]
@@ -64,3 +66,16 @@ def test_row_join_keeps_the_results_of_a_row_in_one_task(spark, monkeypatch, com
         joined, joined.groupBy(joins.PART, "f", "c").count()
     ))
     assert before == after
+
+
+@pytest.mark.parametrize(
+    "plan, pair",
+    [
+        (estimates.follow_factorization_recommend, {"f", "c"}),
+    ],
+)
+def test_pairs_are_summed_where_they_are_made(spark, small_dir, plan, pair):
+    text = plan(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    shuffled = re.findall(r"Exchange hashpartitioning\((.*?)\)", text)
+    names = [{re.sub(r"#.*", "", column) for column in columns.split(", ")} for columns in shuffled]
+    assert names and not any(pair <= columns for columns in names)
