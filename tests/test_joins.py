@@ -79,3 +79,14 @@ def test_pairs_are_summed_where_they_are_made(spark, small_dir, plan, pair):
     shuffled = re.findall(r"Exchange hashpartitioning\((.*?)\)", text)
     names = [{re.sub(r"#.*", "", column) for column in columns.split(", ")} for columns in shuffled]
     assert names and not any(pair <= columns for columns in names)
+
+
+
+def test_core_numbers_keep_their_values_partitioned(spark, monkeypatch):
+    saved = []
+    save = algorithms.materialize_by
+    monkeypatch.setattr(algorithms, "materialize_by", lambda df, key: saved.append(df) or save(df, key))
+    ring = spark.range(40).select(F.col("id").alias("src"), ((F.col("id") + 1) % 40).alias("dst"))
+    assert {row.core for row in algorithms.core_numbers(spark.range(40), ring).collect()} == {2}
+    assert len(saved) >= 2
+    assert "BroadcastHashJoin" not in saved[-1]._jdf.queryExecution().executedPlan().toString()
