@@ -82,6 +82,17 @@ def test_pairs_are_summed_where_they_are_made(spark, small_dir, plan, pair):
     assert names and not any(pair <= columns for columns in names)
 
 
+def test_chained_components_take_few_turns(spark, monkeypatch):
+    turns = []
+    search = algorithms._min_reaching
+    monkeypatch.setattr(algorithms, "_min_reaching", lambda *args: turns.append(1) or search(*args))
+    # Pairs 0-1, 2-3, ... lead to each other in id order.
+    arcs = [(v, v ^ 1) for v in range(12)] + [(v, v + 1) for v in range(1, 11, 2)]
+    nodes = spark.range(12)
+    found = algorithms.strong_components(nodes, spark.createDataFrame(arcs, "src long, dst long")).collect()
+    assert {row.id: row.component for row in found} == {v: v - v % 2 for v in range(12)} and len(found) == 12
+    assert len(turns) <= 2
+
 
 def test_core_numbers_keep_their_values_partitioned(spark, monkeypatch):
     saved = []
