@@ -73,6 +73,7 @@ def test_row_join_keeps_the_results_of_a_row_in_one_task(spark, monkeypatch, com
     [
         (estimates.follow_factorization_recommend, {"f", "c"}),
         (matrices.matrix_triple_product, {"i", "k2"}),
+        (matrices.row_cosine_top_k, {"i", "other"}),
     ],
 )
 def test_pairs_are_summed_where_they_are_made(spark, small_dir, plan, pair):
