@@ -71,6 +71,7 @@ def test_row_join_keeps_the_results_of_a_row_in_one_task(spark, monkeypatch, com
 @pytest.mark.parametrize(
     "plan, pair",
     [
+        (follow_graph.who_to_follow, {"f", "c"}),
         (estimates.follow_factorization_recommend, {"f", "c"}),
         (matrices.matrix_triple_product, {"i", "k2"}),
         (matrices.row_cosine_top_k, {"i", "other"}),
