@@ -73,6 +73,7 @@ def test_row_join_keeps_the_results_of_a_row_in_one_task(spark, monkeypatch, com
     [
         (follow_graph.who_to_follow, {"f", "c"}),
         (follow_graph.two_hop_path_counts, {"f", "c"}),
+        (follow_graph.two_hop_reach_size, {"f", "c"}),
         (estimates.follow_factorization_recommend, {"f", "c"}),
         (matrices.matrix_triple_product, {"i", "k2"}),
         (matrices.row_cosine_top_k, {"i", "other"}),
