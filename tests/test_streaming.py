@@ -106,3 +106,17 @@ def test_merged_changes_keep_reads_short(spark, scratch):
         expected = {k: 10 for k in range(batch + 1)}
         expected[1] = expected.get(1, 0) + batch + 1
         assert {r.k: r.n for r in table.read(spark).collect()} == expected
+
+
+def test_small_files_share_a_batch(spark, scratch):
+    # Made-up landing files, each with one new follow of f0 and a follower of its own.
+    landing = str(scratch / "small")
+    for k in range(5):
+        _land(spark, landing, f"part-{k}", [_line(k, "landing/a.csv", k, f"u{k},f0 f{k + 1}", 0, k)])
+    table, checkpoint = str(scratch / "shared"), scratch / "shared-ckpt"
+    stream = streams.follow_line_stream(spark, f"{landing}/*")
+    streams.start_following_counts(stream, table, str(checkpoint)).awaitTermination()
+    assert [path.name for path in (checkpoint / "commits").iterdir() if path.name.isdigit()] == ["0"]
+    counts = {r.follower_id: r.n_following for r in streams.read_following_counts(spark, table).collect()}
+    assert counts == {"f0": 5, **{f"f{k + 1}": 1 for k in range(5)}}
+    assert sorted(tuple(r) for r in streams.read_following_histogram(spark, table).collect()) == [(1, 5), (5, 1)]
