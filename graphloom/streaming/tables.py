@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from graphloom.sources.lines import parse_graph_lines, parse_matrix_lines
-from graphloom.streaming.batches import ChangeTable
+from graphloom.streaming.batches import ChangeTable, landed_files
 
 GRAPH_LINES_SCHEMA = "line_id long, file_name string, line_no long, line string"
 MATRIX_LINES_SCHEMA = "line_id long, file_name string, line_no long, line string"
 QUARANTINE_SCHEMA = "line_id long, file_name string, line_no long, reason string"
 
 
-def line_stream(spark: SparkSession, landing_dir: str, schema: str, files_per_batch: int = 1) -> DataFrame:
-    """Landing text-line files (Parquet) as a stream, oldest files first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+def line_stream(spark: SparkSession, landing_dir: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """Landing text-line files (Parquet) as a stream, oldest files first; see `landed_files` for the size of a batch."""
+    return landed_files(spark, landing_dir, schema, files_per_batch)
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:

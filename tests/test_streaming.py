@@ -120,3 +120,14 @@ def test_small_files_share_a_batch(spark, scratch):
     counts = {r.follower_id: r.n_following for r in streams.read_following_counts(spark, table).collect()}
     assert counts == {"f0": 5, **{f"f{k + 1}": 1 for k in range(5)}}
     assert sorted(tuple(r) for r in streams.read_following_histogram(spark, table).collect()) == [(1, 5), (5, 1)]
+
+
+def test_small_graph_files_share_a_batch(spark, scratch):
+    schema, landing = table_streams.GRAPH_LINES_SCHEMA, str(scratch / "small")
+    for k in range(4):
+        spark.createDataFrame([(k, "g.txt", k, f"7,{k}")], schema).coalesce(1).write.parquet(f"{landing}/part-{k}")
+    table, checkpoint = str(scratch / "shared"), scratch / "shared-ckpt"
+    for query in table_streams.start_adjacency_upsert(table_streams.line_stream(spark, f"{landing}/*", schema), table, str(checkpoint)):
+        query.awaitTermination()
+    assert [path.name for path in (checkpoint / "commits").iterdir() if path.name.isdigit()] == ["0"]
+    assert [(r.vertex_id, r.adjacent) for r in table_streams.read_adjacency_table(spark, table).collect()] == [(7, [0, 1, 2, 3])]
