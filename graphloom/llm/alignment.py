@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator, Set
 from dataclasses import dataclass
 from functools import cache
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.llm.encoding import ByteBPE, text_slices
-from graphloom.sources.tables import materialize, read_table
+from graphloom.sources.tables import materialize, read_table, scratch_path
 
 #: Distinct stretches that a worker remembers.
 REMEMBERED = 400_000
@@ -183,21 +182,6 @@ class Aligner:
         found = [list(map(self.known.__getitem__, own)) for own in parts]
         return [[] if None in own else own for own in found]
 
-    def pairs(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Linked id pairs of all texts together, and how often each is linked."""
-        parts = [stretches(text) for text in texts if text]
-        times = Counter(chain.from_iterable(parts))
-        self.learn(times.keys())
-        changed = {part for part in times if self.known[part] is None}
-        if changed:
-            times = Counter(chain.from_iterable(own for own in parts if changed.isdisjoint(own)))
-        found = [self.known[part][0] for part in times]
-        each = np.fromiter(map(len, found), np.int64, len(found)) // 8
-        pairs, place = np.unique(np.frombuffer(b"".join(found), np.int64), return_inverse=True)
-        n = np.zeros(len(pairs), dtype=np.int64)
-        np.add.at(n, place, np.repeat(np.fromiter(times.values(), np.int64, len(found)), each))
-        return pairs, n
-
 
 def _parts(whole, ends: np.ndarray) -> list:
     ends = ends.tolist()
@@ -254,20 +238,17 @@ def _links(pairs: np.ndarray, counts: np.ndarray, n_a: int, n_b: int) -> pa.Arra
     return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), structs).cast(_LINKS)
 
 
-def pair_counts(docs: DataFrame, model_a: str | Path, model_b: str | Path, text: str = "text") -> DataFrame:
-    """How often each id pair (a, b) is linked in all texts, and whether no other pair of its b is more frequent."""
-    models = Path(model_a).read_bytes(), Path(model_b).read_bytes()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(*models)
-        for batch in batches:
-            for _, texts in text_slices(batch.column(0)):
-                pairs, n = aligner.pairs(texts)
-                a, b = np.divmod(pairs, len(aligner.said[1]))
-                yield pa.RecordBatch.from_arrays([pa.array(a.astype(np.int32)), pa.array(b.astype(np.int32)), pa.array(n)], ["a", "b", "n"])
+def pair_counts(
+    docs: DataFrame, model_a: str | Path | None = None, model_b: str | Path | None = None, text: str = "text"
+) -> DataFrame:
+    """How often each id pair (a, b) is linked in all texts, and whether no other pair of its b is more frequent.
 
-    found = docs.select(docs[text]).mapInArrow(run, "a int, b int, n bigint")
-    counts = materialize(found.groupBy("a", "b").agg(F.sum("n").alias("count")))
+    Without models, `docs` are rows of `align_tokens`, whose links are added up. Save these rows
+    first if they are used again, so that the texts are tokenized once.
+    """
+    if model_a and model_b:
+        docs = align_tokens(docs.select(F.lit(0).alias("doc_id"), docs[text].alias("text")), model_a, model_b)
+    counts = materialize(docs.select(F.inline("links")).groupBy("a", "b").agg(F.sum("n").alias("count")))
     top = counts.groupBy("b").agg(F.max("count").alias("top"))
     return counts.join(top, "b").select("a", "b", "count", (F.col("count") == F.col("top")).alias("best"))
 
@@ -296,6 +277,8 @@ def aligned_documents(spark: SparkSession, base_dir: str, tokenizers: str | None
     docs, models = read_table(spark, base_dir, "documents"), (folder / "byte_bpe_50k.json", folder / "piece_bpe_32k.model")
     aligned = align_tokens(docs, *models)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
-    slim = aligned.select("doc_id", *_COUNTS, digest, "links")
-    scored = with_link_scores(slim, pair_counts(docs, *models))
+    saved = scratch_path(spark, "aligned")
+    aligned.select("doc_id", *_COUNTS, digest, "links").write.parquet(saved)
+    slim = spark.read.parquet(saved)
+    scored = with_link_scores(slim, pair_counts(slim))
     return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_group_links")

@@ -91,3 +91,10 @@ def test_aligned_texts(spark, models, walk):
         assert row.count_sum == sum(n * total[pair] for pair, n in links.items())
     none = alignment.align_tokens(docs.limit(0), *models)
     assert alignment.with_link_scores(none, alignment.pair_counts(docs.limit(0), *models)).count() == 0
+
+
+def test_pairs_are_counted_from_aligned_rows(spark, models):
+    docs = spark.createDataFrame([(1, "the words of the text"), (2, "the other text"), (3, None)], "doc_id long, text string")
+    aligned = alignment.align_tokens(docs, *models)
+    counted = alignment.pair_counts(aligned).collect()
+    assert counted and sorted(counted) == sorted(alignment.pair_counts(docs, *models).collect())
