@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from graphloom.streaming import batches
 from graphloom.streaming import follows as streams
 from graphloom.streaming import tables as table_streams
 from graphloom.streaming.batches import ChangeTable
@@ -131,3 +132,16 @@ def test_small_graph_files_share_a_batch(spark, scratch):
         query.awaitTermination()
     assert [path.name for path in (checkpoint / "commits").iterdir() if path.name.isdigit()] == ["0"]
     assert [(r.vertex_id, r.adjacent) for r in table_streams.read_adjacency_table(spark, table).collect()] == [(7, [0, 1, 2, 3])]
+
+
+def test_batches_grow_with_the_shuffle_partitions(spark, scratch, monkeypatch):
+    # Made-up landing files. Together they are larger than the least batch, but small for the session's partitions.
+    monkeypatch.setattr(batches, "BATCH_BYTES", 1)
+    landing, checkpoint = str(scratch / "many"), scratch / "many-ckpt"
+    for k in range(3):
+        _land(spark, landing, f"part-{k}", [_line(k, "landing/a.csv", k, f"u{k},f0", k, k)])
+    stream = streams.follow_line_stream(spark, f"{landing}/*")
+    streams.start_hourly_new_follows(stream, str(scratch / "many-hours"), str(checkpoint)).awaitTermination()
+    assert [path.name for path in (checkpoint / "sources" / "0").iterdir() if path.name.isdigit()] == ["0"]
+    hours = streams.read_hourly_new_follows(spark, str(scratch / "many-hours"))
+    assert sorted((r.n_follows, r.n_lines) for r in hours.collect()) == [(1, 1)] * 3
