@@ -145,3 +145,13 @@ def test_batches_grow_with_the_shuffle_partitions(spark, scratch, monkeypatch):
     assert [path.name for path in (checkpoint / "sources" / "0").iterdir() if path.name.isdigit()] == ["0"]
     hours = streams.read_hourly_new_follows(spark, str(scratch / "many-hours"))
     assert sorted((r.n_follows, r.n_lines) for r in hours.collect()) == [(1, 1)] * 3
+
+
+def test_ingest_updates_its_state_once_a_batch(spark, scratch):
+    landing, table = str(scratch / "once"), str(scratch / "once-table")
+    _land(spark, landing, "part-1", BATCH_1)
+    query = streams.start_follow_ingest(streams.follow_line_stream(spark, f"{landing}/*"), table, str(scratch / "once-ckpt"))
+    query.awaitTermination()
+    assert sum(progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress) == len(BATCH_1)
+    bad = sorted((r.line_id, r.reason) for r in streams.read_ingest_quarantine(spark, table).collect())
+    assert bad == [(3, "no_comma"), (4, "no_follower")]
