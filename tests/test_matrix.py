@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from graphloom.operators import joins, matrix
 from graphloom.plans import matrices as plans
+from graphloom.sources.text import read_matrix_cells, write_matrix_cells
 from helpers import assert_same_rows, duck
 
 SQL_DIR = Path(matrix.__file__).parent
@@ -103,3 +104,11 @@ def test_no_singular_value_with_odd_cells(spark, odd):
     rows = [(1, 0, 0, 2.0, "f", 1), (2, 1, 0, odd, "f", 2), (3, 1, 1, -1.0, "f", 3)]
     entries = spark.createDataFrame(rows, "entry_id long, i long, j long, v double, src_file string, line_no long")
     assert np.isnan(matrix.top_singular_value(entries))
+
+
+def test_compressed_cell_lines_read_back(spark, scratch):
+    cells = spark.createDataFrame([(1, 2, 0.25), (-3, 4, float("inf")), (5, 6, -1e-9)], "i long, j long, v double")
+    write_matrix_cells(cells, str(scratch / "cells"), compression="gzip")
+    assert {path.suffix for path in (scratch / "cells").glob("part-*")} == {".gz"}
+    found, bad = read_matrix_cells(spark, str(scratch / "cells"))
+    assert sorted(found.collect()) == sorted(cells.collect()) and bad.isEmpty()
