@@ -46,15 +46,21 @@ def move_quotas(wanted: np.ndarray, sizes: np.ndarray, low: int, high: int) -> n
                     excess -= cut
 
 
-def _wishes(graph: SavedEdges, state: DataFrame, turn: int, low: int, high: int, sizes: np.ndarray) -> DataFrame:
+def _with_neighbours(graph: SavedEdges, state: DataFrame, parts: int) -> DataFrame:
+    """`state` with `held`, the number of a vertex's neighbours in each part."""
+    counts = graph.join(state.select(F.col("id").alias("src"), "part")).groupBy(F.col("dst").alias("id")).agg(
+        F.array(*(F.count(F.when(F.col("part") == part, 1)).cast("int") for part in range(parts))).alias("held")
+    )
+    none = F.array_repeat(F.lit(0), parts)
+    return state.join(counts, "id", "left").select("id", "part", F.coalesce("held", none).alias("held"))
+
+
+def _wishes(state: DataFrame, turn: int, low: int, high: int, sizes: np.ndarray) -> DataFrame:
     """Per vertex: the other part that holds most of its neighbours, and the best one with room, if better than its own.
 
     Columns id, part, any and free; each of the last two is the wanted part or null.
     """
     parts, open_ = range(len(sizes)), (sizes < high).tolist()
-    held = graph.join(state.select(F.col("id").alias("src"), "part")).groupBy(F.col("dst").alias("id")).agg(
-        F.array(*(F.count(F.when(F.col("part") == part, 1)) for part in parts)).alias("held")
-    )
     own = F.get("held", F.col("part"))
 
     def best(usable: list[bool]):
@@ -70,7 +76,7 @@ def _wishes(graph: SavedEdges, state: DataFrame, turn: int, low: int, high: int,
         return F.array_max(F.array(*choices))["to"] if choices else F.lit(None).cast("int")
 
     may_leave = F.get(F.lit((sizes > low).tolist()), F.col("part"))
-    return state.join(held, "id").select(
+    return state.select(
         "id", "part", best([True] * len(open_)).alias("any"), F.when(may_leave, best(open_)).alias("free")
     )
 
@@ -120,12 +126,13 @@ def balanced_parts(nodes: DataFrame, edges: DataFrame, parts: int = 10) -> DataF
     sizes = np.zeros(parts, dtype=np.int64)
     for part, size in state.groupBy("part").count().collect():
         sizes[part] = size
+    state = materialize_by(_with_neighbours(graph, state, parts), "id")
     turn, moving, least = 0, 0.5, n
     while True:
-        wishes = materialize(_wishes(graph, state, turn, low, high, sizes).where("any is not null"))
+        wishes = materialize(_wishes(state, turn, low, high, sizes).where("any is not null"))
         stray = wishes.where("free is not null").count()
         if stray <= STRAY * n:
-            return state
+            return state.select("id", "part")
         turn += 1
         settling = turn > EXCHANGES or stray < NEARLY_DONE * n
         if settling and stray >= least:
@@ -138,13 +145,22 @@ def balanced_parts(nodes: DataFrame, edges: DataFrame, parts: int = 10) -> DataF
         for part, to, count in ranked.groupBy("part", "to").count().collect():
             wanted[part, to] = count
         quota = move_quotas(wanted, sizes, low, high)
-        state = materialize_by(_moved(state, ranked, wanted, quota), "id")
+        state = materialize_by(_moved(graph, state, ranked, wanted, quota), "id")
         sizes += quota.sum(axis=0) - quota.sum(axis=1)
 
 
-def _moved(state: DataFrame, ranked: DataFrame, wanted: np.ndarray, quota: np.ndarray) -> DataFrame:
-    """`state` after the first `quota` of the `wanted` moves between each two parts."""
+def _moved(graph: SavedEdges, state: DataFrame, ranked: DataFrame, wanted: np.ndarray, quota: np.ndarray) -> DataFrame:
+    """`state` after the first `quota` of the `wanted` moves between each two parts.
+
+    Only vertices that move tell their neighbours, so a round sends less the fewer move.
+    """
     last = (np.cumsum(wanted) - wanted.ravel()).reshape(wanted.shape) + quota
     allowed = F.get(F.get(F.lit(last.tolist()), F.col("part")), F.col("to"))
-    granted = ranked.where(F.col("pos") <= allowed).select("id", "to")
-    return state.join(granted, "id", "left").select("id", F.coalesce("to", "part").alias("part"))
+    granted = materialize_by(ranked.where(F.col("pos") <= allowed).select("id", "part", "to"), "id")
+    told = graph.join(granted.withColumnRenamed("id", "src")).groupBy(F.col("dst").alias("id"))
+    change = (F.when(F.col("to") == part, 1).when(F.col("part") == part, -1).otherwise(0) for part in range(len(quota)))
+    changes = told.agg(F.array(*(F.sum(c).cast("int") for c in change)).alias("change"))
+    held = F.when(F.col("change").isNull(), F.col("held")).otherwise(F.zip_with("held", "change", lambda a, b: a + b))
+    return state.join(granted.select("id", "to"), "id", "left").join(changes, "id", "left").select(
+        "id", F.coalesce("to", "part").alias("part"), held.alias("held")
+    )

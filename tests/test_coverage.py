@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from graphloom.operators import balance, coverage
+from graphloom.operators.joins import SavedEdges
 from graphloom.plans import graphs
 
 
@@ -84,3 +85,17 @@ def test_covering_seeds(spark):
         spark.createDataFrame([(n,) for n in nodes], "id long"), spark.createDataFrame(list(arcs), "src long, dst long")
     )
     assert sorted(map(tuple, got.collect())) == sorted((min(g), len(g)) for g in starts)
+
+
+def test_moves_keep_the_counts_of_neighbours(spark):
+    links = [(a, b) for a in range(12) for b in range(12) if a != b and (a * b) % 5 < 2]
+    graph = SavedEdges.save(spark.createDataFrame(links, "src long, dst long"))
+    start = spark.createDataFrame([(k, k % 3) for k in range(13)], "id long, part int")
+    state = balance._with_neighbours(graph, start, 3)
+    # Two vertices want to move from part 0 to 1 and one from 2 to 0; only the first of the two may.
+    ranked = spark.createDataFrame([(0, 0, 1, 1), (3, 0, 1, 2), (5, 2, 0, 3)], "id long, part int, to int, pos long")
+    wanted, quota = np.array([[0, 2, 0], [0, 0, 0], [1, 0, 0]]), np.array([[0, 1, 0], [0, 0, 0], [1, 0, 0]])
+    moved = balance._moved(graph, state, ranked, wanted, quota)
+    parts = {k: k % 3 for k in range(13)} | {0: 1, 5: 0}
+    held = {k: [sum(b == k and parts[a] == part for a, b in links) for part in range(3)] for k in parts}
+    assert {r.id: (r.part, r.held) for r in moved.collect()} == {k: (parts[k], held[k]) for k in parts}
