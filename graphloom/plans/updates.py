@@ -46,9 +46,8 @@ def update_product(store: VersionedTables, entries: DataFrame) -> DataFrame:
     fresh = materialize(entries.join(store.all("files"), ["matrix", "src_file"], "left_anti"))
     if not fresh.isEmpty():
         tables = _inputs(fresh)
-        (old_m, old_n), (new_m, new_n) = _operands(store.all("entries")), _operands(tables["entries"])
-        added = matrix.multiply(new_m, old_n.unionByName(new_n)).unionByName(matrix.multiply(old_m, new_n))
-        cells = store.last("cells").unionByName(added).groupBy("i", "j").agg(F.sum("v").alias("v"))
+        operands = _operands(store.all("entries")) + _operands(tables["entries"])
+        cells = matrix.updated_product(store.last("cells"), *operands)
         store.add(tables | {"cells": cells})
     return store.last("cells")
 

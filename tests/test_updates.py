@@ -34,6 +34,22 @@ def test_product_updates(spark, scratch):
     assert_same_rows(store.last("cells"), want)
 
 
+def test_updated_rows_stay_together(spark, scratch):
+    # Products are summed where they are made and not shuffled, so all cells of a row are in one file.
+    rng = random.Random(2)
+    rows = [(name, rng.randrange(20), rng.randrange(20), 1.0, f"f{n % 2}") for name in "MN" for n in range(200)]
+    entries = spark.createDataFrame(rows, "matrix string, i long, j long, v double, src_file string")
+    store = updates.save_product(entries.where("src_file = 'f0'"), str(scratch / "product"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        cells = updates.update_product(store, entries.where("src_file = 'f1'"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    places = cells.select("i", F.input_file_name().alias("file")).distinct().collect()
+    assert len(places) == len({row.i for row in places})
+    assert len({row.file for row in places}) > 1
+
+
 @pytest.mark.parametrize("first", ["b", "c"])
 def test_partition_updates(spark, scratch, first):
     rng = random.Random(ord(first))
